@@ -21,7 +21,9 @@ def report_output_path(input_path: str, output_folder: str) -> str:
 def write_single_csv(df: DataFrame, path: str, sort_by: list[str] | None = None) -> None:
     """Write ``df`` as a CSV folder holding one part file with a header row.
 
-    NULL is written as an empty field.  The write fails, writing nothing, if
+    NULL is written as an empty field, an empty string as ``""``, and
+    leading or trailing spaces are kept (a caller ``' '`` stays a caller).
+    The write fails, writing nothing, if
     ``path`` exists.  ``repartition(1)`` gathers the rows after the upstream
     aggregation has run at full width (``coalesce(1)`` would squeeze that
     aggregation into a single task as well).
@@ -29,4 +31,7 @@ def write_single_csv(df: DataFrame, path: str, sort_by: list[str] | None = None)
     out = df.repartition(1)
     if sort_by:
         out = out.sortWithinPartitions(*sort_by)
-    out.write.mode("errorifexists").csv(path, header=True, sep=",", nullValue="", emptyValue='""')
+    out.write.mode("errorifexists").csv(
+        path, header=True, sep=",", nullValue="", emptyValue='""',
+        ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
+    )
