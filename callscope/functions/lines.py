@@ -14,7 +14,7 @@ generation on the executors; nothing here calls back into Python.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callscope.schema import EXPORT_COLUMNS
@@ -24,7 +24,6 @@ TIMESTAMP_PATTERN = "yyyy-MM-dd HH:mm:ss"
 # Zero-padded shapes; the parse below then rejects impossible calendar values.
 _DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 _TIMESTAMP_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-_INTEGER_SHAPE = r"^[+-]?[0-9]+$"
 
 # Name of the struct field that receives a line the CSV tokenizer cannot map
 # onto the 18 columns.
@@ -44,7 +43,8 @@ def line_tokens(line: Column | str) -> Column:
 
 def unquote(token: Column) -> Column:
     """Remove one enclosing pair of double quotes; a lone quote or inner quotes stay."""
-    return F.regexp_replace(token, r'(?s)^"(.*)"$', "$1")
+    quoted = (F.length(token) >= 2) & token.startswith('"') & token.endswith('"')
+    return F.when(quoted, F.substring(token, F.lit(2), F.length(token) - 2)).otherwise(token)
 
 
 def token(tokens: Column, index: int) -> Column:
@@ -62,17 +62,15 @@ def parse_timestamp_text(text: Column) -> Column:
     return F.when(text.rlike(_TIMESTAMP_SHAPE), F.try_to_timestamp(text, F.lit(TIMESTAMP_PATTERN)))
 
 
-def _trim_space(text: Column) -> Column:
-    return F.regexp_replace(text, r"^\s+|\s+$", "")
-
-
 def parse_integer_text(text: Column) -> Column:
     """A 64-bit integer with optional surrounding white space and sign; NULL otherwise.
 
-    Leading zeros vanish, so ``0990...`` and ``+990...`` give the same value.
+    Spark's string-to-long cast trims surrounding white space, takes an
+    optional sign and ASCII digits only, and gives NULL (as ``try_cast``) on
+    anything else or on overflow.  Leading zeros vanish, so ``0990...`` and
+    ``+990...`` give the same value.
     """
-    trimmed = _trim_space(text)
-    return F.when(trimmed.rlike(_INTEGER_SHAPE), trimmed.try_cast("long"))
+    return text.try_cast("long")
 
 
 def integer_token_ok(text: Column) -> Column:
@@ -80,15 +78,14 @@ def integer_token_ok(text: Column) -> Column:
     return (text == "") | parse_integer_text(text).isNotNull()
 
 
-def typed_fields(line: Column | str) -> Column:
-    """Parse one line into the typed call record, with a validity flag.
+def typed_from_tokens(toks: Column) -> Column:
+    """The typed call record from a line's tokens (see :func:`line_tokens`), with a validity flag.
 
     Returns a struct of ``date, dateTime, component, abonentA, abonentB,
     parse_ok``.  ``parse_ok`` is false when the line has fewer than 14
     tokens, token 0 is not a date, token 1 is not a timestamp, or token 7 or
     13 is non-empty and not an integer.
     """
-    toks = line_tokens(line)
     day, ts, comp = token(toks, 0), token(toks, 1), token(toks, 6)
     a_num, b_num = token(toks, 7), token(toks, 13)
     date = parse_date_text(day)
@@ -110,6 +107,11 @@ def typed_fields(line: Column | str) -> Column:
     )
 
 
+def typed_fields(line: Column | str) -> Column:
+    """:func:`typed_from_tokens` applied to a raw line."""
+    return typed_from_tokens(line_tokens(line))
+
+
 def csv_fields(line: Column | str) -> Column:
     """Tokenize a line as headerless CSV into the 18 export columns, all text.
 
@@ -119,14 +121,13 @@ def csv_fields(line: Column | str) -> Column:
     return F.from_csv(_c(line), _CSV_DDL, _CSV_OPTIONS)
 
 
-def csv_record(line: Column | str) -> Column:
-    """Read a line with the fixed export schema, with a validity flag.
+def csv_record_from(rec: Column) -> Column:
+    """Type the output of :func:`csv_fields` with the fixed export schema, with a validity flag.
 
     Returns a struct of the 18 typed export columns plus ``csv_ok``: the line
     has exactly 18 fields, and a non-empty date or timestamp field is a
     zero-padded real value.  Empty lines are the caller's to skip.
     """
-    rec = csv_fields(line)
     day_text, ts_text = rec["date_"], rec["dateTime"]
     day = parse_date_text(day_text)
     ts = parse_timestamp_text(ts_text)
@@ -140,6 +141,23 @@ def csv_record(line: Column | str) -> Column:
     return F.struct(*fields, F.coalesce(ok, F.lit(False)).alias("csv_ok"))
 
 
+def csv_record(line: Column | str) -> Column:
+    """:func:`csv_record_from` applied to a raw line."""
+    return csv_record_from(csv_fields(line))
+
+
+def evaluate_once(df: DataFrame, *cols: Column | str) -> DataFrame:
+    """Select ``cols`` so that each is computed once per row.
+
+    The columns are produced by inlining a one-element array of structs.
+    Catalyst does not push a filter on generated columns below the generator
+    or copy the generator's expressions into that filter, so an expensive
+    parse (CSV tokenizing, splitting) runs once per line even when the
+    checks built on it are used both in a filter and in the output.
+    """
+    return df.select(F.inline(F.array(F.struct(*cols))))
+
+
 def fail_unless(ok: Column, message: str) -> Column:
     """A filter condition that is true for good rows and aborts the job on the first bad one.
 
