@@ -32,37 +32,59 @@ def _checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+class _Rounds:
+    """The vertex table of the latest round, checkpointed every round.
+
+    Each round reads the previous round's table twice (to send values along
+    edges and to combine them), so without a cut the plan would double with
+    every round; the reliable checkpoint keeps it one round deep and lets a
+    lost executor cost at most one round of recomputation.
+    """
+
+    def __init__(self, first: DataFrame):
+        self.current = _checkpointed(first)
+
+    def advance(self, new: DataFrame) -> DataFrame:
+        return _checkpointed(new)
+
+    def replace(self, new: DataFrame) -> None:
+        self.current = new
+
+
 def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """``number, component``: each vertex labelled with the smallest vertex of its component.
 
     ``edges`` has ``src, dst``; direction is ignored and a self-loop only
     makes a vertex.  Min-label propagation: every round each vertex takes the
     smallest label among itself and its neighbours, until no label changes
-    (the number of rounds is bounded by the graph's diameter).
+    (the number of rounds is bounded by the graph's diameter).  The edge
+    table is reduced to distinct pairs first, so repeated calls cost nothing
+    per round, and the per-vertex minimum is a partial aggregation, so a
+    number with a huge neighbourhood is combined map-side.
     """
     pairs = edges.select("src", "dst").where(F.col("src") != F.col("dst"))
     undirected = _checkpointed(
         pairs.unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
     )
     vertices = edges.select(F.col("src").alias("number")).unionByName(edges.select(F.col("dst").alias("number"))).distinct()
-    labels = _checkpointed(vertices.select("number", F.col("number").alias("component")))
+    rounds = _Rounds(vertices.select("number", F.col("number").alias("component")))
     for _ in range(max_rounds):
+        labels = rounds.current
         offered = (
             undirected.join(labels.withColumnRenamed("number", "src"), "src")
             .groupBy(F.col("dst").alias("number"))
             .agg(F.min("component").alias("offer"))
         )
-        updated = _checkpointed(
-            labels.join(offered, "number", "left").select(
-                "number",
-                F.least("component", F.coalesce("offer", "component")).alias("component"),
-                (F.col("offer") < F.col("component")).alias("_moved"),
-            )
+        updated = labels.join(offered, "number", "left").select(
+            "number",
+            F.least("component", F.coalesce("offer", "component")).alias("component"),
+            (F.col("offer") < F.col("component")).alias("_moved"),
         )
+        updated = rounds.advance(updated)
         moved = updated.where(F.col("_moved")).limit(1).count()
-        labels = updated.select("number", "component")
+        rounds.replace(updated.select("number", "component"))
         if moved == 0:
-            return labels
+            return rounds.current
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
@@ -71,13 +93,16 @@ def call_graph_components(messages: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame
     return connected_components(call_edges(messages, as_of))
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_rounds: int = 500) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_rounds: int = 1000) -> DataFrame:
     """``number, score``: the stationary random-surfer rank of a weighted directed graph.
 
     ``edges`` has ``src, dst, w``.  Each round moves every vertex's score
     along its out-edges in proportion to weight, spreads the score of
     vertices without out-edges evenly, and adds ``(1 - damping) / N``.
-    Iteration stops when the total absolute change falls below ``tol``.
+    Iteration stops when the total absolute change of a round falls below
+    ``tol``; the remaining error is then below ``tol * damping / (1 - damping)``.
+    One aggregation per round yields both that change and the next round's
+    dangling mass, so each round is a single job.
     """
     spark = edges.sparkSession
     out_weight = edges.groupBy("src").agg(F.sum("w").alias("_W"))
@@ -89,29 +114,35 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_r
     )
     with_out = vertices.join(out_weight.select(F.col("src").alias("number"), F.lit(True).alias("has_out")), "number", "left")
     vertices = _checkpointed(with_out.select("number", F.coalesce("has_out", F.lit(False)).alias("has_out")))
-    n = vertices.count()
+    stats = vertices.agg(F.count(F.lit(1)), F.count_if(~F.col("has_out"))).first()
+    n = stats[0]
     if n == 0:
         return spark.createDataFrame([], "number string, score double")
-    scores = _checkpointed(vertices.select("number", "has_out", F.lit(1.0 / n).alias("score")))
+    dangling = stats[1] / n
+    rounds = _Rounds(vertices.select("number", "has_out", F.lit(1.0 / n).alias("score")))
     for _ in range(max_rounds):
-        dangling = scores.where(~F.col("has_out")).agg(F.coalesce(F.sum("score"), F.lit(0.0))).scalar()
+        scores = rounds.current
         moved = (
             links.join(scores.select(F.col("number").alias("src"), "score"), "src")
             .groupBy(F.col("dst").alias("number"))
             .agg(F.sum(F.col("p") * F.col("score")).alias("_in"))
         )
+        base = (1.0 - damping) / n + damping * dangling / n
         new = scores.join(moved, "number", "left").select(
             "number",
             "has_out",
-            (F.lit((1.0 - damping) / n) + F.lit(damping) * (F.coalesce("_in", F.lit(0.0)) + dangling / F.lit(n))).alias("score"),
+            (F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("score"),
             F.col("score").alias("_old"),
         )
-        new = _checkpointed(new)
-        change = new.agg(F.sum(F.abs(F.col("score") - F.col("_old")))).first()[0]
-        scores = new.select("number", "has_out", "score")
+        new = rounds.advance(new)
+        change, dangling = new.agg(
+            F.sum(F.abs(F.col("score") - F.col("_old"))),
+            F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("score"))), F.lit(0.0)),
+        ).first()
+        rounds.replace(new.select("number", "has_out", "score"))
         if change < tol:
             break
-    return scores.select("number", "score")
+    return rounds.current.select("number", "score")
 
 
 def caller_rank(messages: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
