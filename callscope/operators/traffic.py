@@ -26,9 +26,10 @@ def daily_call_counts(messages: DataFrame) -> DataFrame:
 def calls_by_hour(messages: DataFrame) -> DataFrame:
     """Calls per UTC hour of day over all days, with each hour's share of all calls."""
     calls = known_callers(messages).where(is_call() & F.col("dateTime").isNotNull())
-    hourly = calls.groupBy(F.hour("dateTime").alias("hour")).agg(F.count(F.lit(1)).alias("calls"))
-    # The total is a scalar subquery over at most 24 rows.
-    total = hourly.agg(F.sum("calls")).scalar()
+    hourly = calls.groupBy(F.hour("dateTime").cast("int").alias("hour")).agg(F.count(F.lit(1)).alias("calls"))
+    # The total is a window over the whole result, which has at most 24 rows,
+    # so the messages are scanned once.
+    total = F.sum("calls").over(Window.partitionBy())
     return hourly.select("hour", "calls", (F.col("calls") / total).cast("double").alias("share"))
 
 

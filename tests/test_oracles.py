@@ -2,7 +2,9 @@
 
 import pytest
 
-from callscope.plans import analytics, quality, reports, tables, traffic
+import os
+
+from callscope.plans import analytics, quality, records, reports, traffic
 from tests.conftest import tables as tables_dir
 from tests.frames import duckdb_rows, rows_equal, spark_rows
 
@@ -81,3 +83,16 @@ def test_preview_order(spark):
     want = [(w[7], w[1], w[3]) for w in want]
     ok, why = rows_equal(got, want, ordered=True)
     assert ok, why
+
+
+def test_quarantine_job_matches_sql(spark, scratch):
+    d = tables_dir("sf0.01")
+    typed = records.typed_records_quarantine(spark, d, os.path.join(scratch, "typed"), os.path.join(scratch, "quarantine"))
+    got_cols, got = spark_rows(typed)
+    want_cols, want = duckdb_rows(d, records.TYPED_RECORDS_QUARANTINE_SQL)
+    assert got_cols == want_cols
+    ok, why = rows_equal(got, want)
+    assert ok, why
+    bad = spark.read.parquet(os.path.join(scratch, "quarantine"))
+    assert {r[0] for r in typed.select("line_id").collect()} | {r[0] for r in bad.select("line_id").collect()} == \
+        {r[0] for r in spark.read.parquet(os.path.join(d, "export_lines.parquet")).select("line_id").collect()}
