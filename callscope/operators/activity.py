@@ -21,7 +21,6 @@ from callscope.functions.periods import DEFAULT_AS_OF, REPORT_PERIODS, boundary,
 from callscope.operators.filters import known_callers, period_calls
 
 
-
 def _nonzero(count: Column) -> Column:
     return F.nullif(count, F.lit(0))
 
