@@ -19,7 +19,7 @@ from callscope.functions.calls import is_call
 from callscope.functions.periods import DEFAULT_AS_OF, REPORT_PERIODS, boundary, in_period
 from callscope.schema import MESSAGE_SCHEMA, REPORT_COLUMNS
 from callscope.session import ensure_utc
-from callscope.streaming.tables import bucket_of, prepare_streaming, table_exists, upsert_partitions
+from callscope.streaming.tables import bucket_of, prepare_streaming, start_with_partitions, table_exists, upsert_partitions
 
 BUCKETS = 64
 _STATE_DDL = "aNumber STRING, n30 BIGINT, n60 BIGINT, n90 BIGINT, bucket INT"
@@ -41,6 +41,7 @@ def start_caller_activity_stream(
     as_of=DEFAULT_AS_OF,
     max_files_per_trigger: int | None = None,
     available_now: bool = False,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start the query; ``available_now`` processes what is there and stops."""
     ensure_utc(spark)
@@ -64,7 +65,7 @@ def start_caller_activity_stream(
 
     writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return start_with_partitions(spark, writer, state_partitions)
 
 
 def read_caller_activity_table(spark: SparkSession, table_path: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from callscope.operators.quality import audit_status
 from callscope.schema import LINE_SCHEMA, MANIFEST_SCHEMA, MESSAGE_SCHEMA
 from callscope.session import ensure_utc
-from callscope.streaming.tables import bucket_of, prepare_streaming, table_exists, upsert_partitions
+from callscope.streaming.tables import bucket_of, prepare_streaming, start_with_partitions, table_exists, upsert_partitions
 
 BUCKETS = 32
 PARTS_DDL = "file_name STRING, kind STRING, delivered_at TIMESTAMP, n BIGINT, declared BIGINT, bucket INT"
@@ -55,6 +55,7 @@ def start_file_audit_stream(
     table_path: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = False,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start the query; tables ``parts`` and ``audit`` live under ``table_path``."""
     ensure_utc(spark)
@@ -93,7 +94,7 @@ def start_file_audit_stream(
 
     writer = parts.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return start_with_partitions(spark, writer, state_partitions)
 
 
 def read_file_audit_table(spark: SparkSession, table_path: str) -> DataFrame:

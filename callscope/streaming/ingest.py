@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from callscope.operators.records import parsed_lines
 from callscope.schema import LINE_SCHEMA
 from callscope.session import ensure_utc
-from callscope.streaming.tables import prepare_streaming, table_exists
+from callscope.streaming.tables import prepare_streaming, start_with_partitions, table_exists
 
 TYPED_DDL = "line_id BIGINT, date DATE, dateTime TIMESTAMP, component STRING, abonentA BIGINT, abonentB BIGINT, file_name STRING"
 QUARANTINE_DDL = "line_id BIGINT, line_no INT, line STRING, file_name STRING"
@@ -43,6 +43,7 @@ def start_typed_ingest_stream(
     quarantine_path: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = False,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start the query writing ``typed_path`` and ``quarantine_path``."""
     ensure_utc(spark)
@@ -65,7 +66,7 @@ def start_typed_ingest_stream(
 
     writer = lines.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return start_with_partitions(spark, writer, state_partitions)
 
 
 def read_typed_table(spark: SparkSession, typed_path: str) -> DataFrame:

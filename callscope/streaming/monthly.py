@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from callscope.functions.calls import is_call
 from callscope.session import ensure_utc
 from callscope.streaming.activity import message_stream
-from callscope.streaming.tables import prepare_streaming, table_exists, upsert_partitions
+from callscope.streaming.tables import prepare_streaming, start_with_partitions, table_exists, upsert_partitions
 
 _PAIR_DDL = "aNumber STRING, messages BIGINT, calls BIGINT, month DATE"
 _TOTALS_DDL = "messages BIGINT, calls BIGINT, callers BIGINT, month DATE"
@@ -29,6 +29,7 @@ def start_monthly_call_series_stream(
     table_path: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = False,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start the query; the result table is ``table_path/totals``."""
     ensure_utc(spark)
@@ -62,7 +63,7 @@ def start_monthly_call_series_stream(
 
     writer = pairs.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return start_with_partitions(spark, writer, state_partitions)
 
 
 def read_monthly_call_series_table(spark: SparkSession, table_path: str) -> DataFrame:

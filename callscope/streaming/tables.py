@@ -24,6 +24,25 @@ def prepare_streaming(spark: SparkSession) -> None:
     checkpoint_root(spark)
 
 
+def start_with_partitions(spark: SparkSession, writer, state_partitions: int | None):
+    """Start ``writer``; with ``state_partitions`` the query's keyed state gets that many partitions.
+
+    A stateful query fixes its number of state partitions at its first start
+    (it is recorded in the checkpoint), from ``spark.sql.shuffle.partitions``;
+    size it to the cluster, not to the batch.  The session setting is
+    restored once the query has started.
+    """
+    if state_partitions is None:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, previous)
+
+
 def bucket_of(key: Column | str, buckets: int) -> Column:
     """A stable bucket number in ``[0, buckets)`` for a key column."""
     col = F.col(key) if isinstance(key, str) else key

@@ -21,7 +21,7 @@ from callscope.functions.calls import is_call
 from callscope.functions.lines import file_date
 from callscope.session import ensure_utc
 from callscope.streaming.activity import message_stream
-from callscope.streaming.tables import overwrite_batch, prepare_streaming, table_exists
+from callscope.streaming.tables import overwrite_batch, prepare_streaming, start_with_partitions, table_exists
 
 LEDGER_DDL = "max_event TIMESTAMP, batch_id BIGINT"
 COUNTS_DDL = "aNumber STRING, day DATE, calls BIGINT, batch_id BIGINT"
@@ -36,6 +36,7 @@ def start_daily_caller_calls_watermarked(
     lateness_hours: int = 48,
     max_files_per_trigger: int | None = None,
     available_now: bool = False,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start the query; tables ``counts``, ``dropped`` and ``ledger`` live under ``table_path``."""
     ensure_utc(spark)
@@ -84,7 +85,7 @@ def start_daily_caller_calls_watermarked(
     stream = message_stream(spark, source_dir, max_files_per_trigger)
     writer = stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return start_with_partitions(spark, writer, state_partitions)
 
 
 def read_daily_caller_calls(spark: SparkSession, table_path: str) -> DataFrame:
