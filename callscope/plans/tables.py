@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from callscope.functions.periods import DEFAULT_AS_OF, to_date
 from callscope.operators.activity import caller_activity_report
 from callscope.schema import MESSAGE_COLUMNS, MESSAGE_SCHEMA, REPORT_COLUMNS
-from callscope.session import ensure_utc
+from callscope.session import checkpoint_root, ensure_utc
 
 HISTORY_COLUMNS = ["as_of"] + REPORT_COLUMNS
 HISTORY_DDL = "as_of DATE, aNumber STRING, outgoing_calls_30 BIGINT, outgoing_calls_30_upd BIGINT, " \
@@ -89,3 +89,40 @@ SELECT DATE '2024-05-31' AS as_of, aNumber,
        nullif(count(*) FILTER (WHERE contains(component, 'InitialDP') AND date_ > DATE '2024-01-31' AND date_ <= DATE '2024-04-30'), 0) AS outgoing_calls_90_upd
 FROM signal_messages WHERE aNumber IS NOT NULL GROUP BY aNumber
 """
+
+
+SKETCH_DDL = "sketch BINARY, day DATE"
+
+
+def read_daily_sketches(spark: SparkSession, table_path: str) -> DataFrame:
+    """The stored per-day caller sketches: ``day, sketch``."""
+    return spark.read.schema(SKETCH_DDL).parquet(table_path).select("day", "sketch")
+
+
+def merge_daily_caller_sketches(spark: SparkSession, batch: DataFrame, table_path: str) -> DataFrame:
+    """Fold a batch of messages into a day-partitioned table of caller sketches.
+
+    Only the days the batch touches are rewritten: each touched day's stored
+    sketch is unioned with the sketch of the batch's calls of that day.  A
+    sketch is a set summary, so loading the same batch twice leaves the
+    table unchanged, and late rows for an old day simply join that day's
+    sketch.  Daily distinct-caller estimates over all history then cost one
+    read of this small table.  Returns ``day, callers`` over the whole table.
+    """
+    from callscope.operators.approx import daily_caller_sketches
+    from callscope.streaming.tables import table_exists
+
+    ensure_utc(spark)
+    fresh = daily_caller_sketches(batch)
+    merged = fresh
+    if table_exists(spark, table_path):
+        days = fresh.select("day")
+        old = read_daily_sketches(spark, table_path).join(days, "day", "left_semi")
+        merged = old.unionByName(fresh).groupBy("day").agg(F.hll_union_agg("sketch").alias("sketch"))
+        # The touched days are rewritten from a materialized copy, not from the files being replaced.
+        checkpoint_root(spark)
+        merged = merged.checkpoint(eager=True)
+    _dynamic_overwrite(merged, table_path, ["day"])
+    return read_daily_sketches(spark, table_path).select(
+        "day", F.hll_sketch_estimate("sketch").cast("bigint").alias("callers")
+    )

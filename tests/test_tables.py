@@ -51,3 +51,18 @@ def test_history_rerun_replaces_slice(spark, scratch):
     history = merge_report_history(spark, fewer, path, "2024-05-31")
     assert history.where(F.col("aNumber") == "99100000001").count() == 0
     assert history.count() == fewer.where(F.col("aNumber").isNotNull()).select("aNumber").distinct().count()
+
+
+def test_daily_sketches_incremental_and_idempotent(spark, scratch):
+    from callscope.operators.approx import approx_daily_distinct_callers
+    from callscope.plans.tables import merge_daily_caller_sketches
+
+    m = read_messages(spark, tables("sf0.01"))
+    path = os.path.join(scratch, "sketches")
+    early = m.where(F.col("export_file") < "sw00001")
+    merge_daily_caller_sketches(spark, early, path)
+    merge_daily_caller_sketches(spark, m.where(F.col("export_file") >= "sw00001"), path)
+    got = merge_daily_caller_sketches(spark, early, path)
+    want = approx_daily_distinct_callers(m)
+    ok, why = rows_equal(_rows(got), _rows(want))
+    assert ok, why
