@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from callscope.functions.periods import DEFAULT_AS_OF, to_date
 from callscope.operators.activity import caller_activity_report
 from callscope.schema import MESSAGE_COLUMNS, MESSAGE_SCHEMA, REPORT_COLUMNS
-from callscope.session import checkpoint_root, ensure_utc
+from callscope.session import ensure_utc
 
 HISTORY_COLUMNS = ["as_of"] + REPORT_COLUMNS
 HISTORY_DDL = "as_of DATE, aNumber STRING, outgoing_calls_30 BIGINT, outgoing_calls_30_upd BIGINT, " \
@@ -110,7 +110,7 @@ def merge_daily_caller_sketches(spark: SparkSession, batch: DataFrame, table_pat
     read of this small table.  Returns ``day, callers`` over the whole table.
     """
     from callscope.operators.approx import daily_caller_sketches
-    from callscope.streaming.tables import table_exists
+    from callscope.streaming.tables import overwrite_from_copy, table_exists
 
     ensure_utc(spark)
     fresh = daily_caller_sketches(batch)
@@ -119,10 +119,9 @@ def merge_daily_caller_sketches(spark: SparkSession, batch: DataFrame, table_pat
         days = fresh.select("day")
         old = read_daily_sketches(spark, table_path).join(days, "day", "left_semi")
         merged = old.unionByName(fresh).groupBy("day").agg(F.hll_union_agg("sketch").alias("sketch"))
-        # The touched days are rewritten from a materialized copy, not from the files being replaced.
-        checkpoint_root(spark)
-        merged = merged.checkpoint(eager=True)
-    _dynamic_overwrite(merged, table_path, ["day"])
+        overwrite_from_copy(spark, merged.select("sketch", "day"), table_path, ["day"])
+    else:
+        _dynamic_overwrite(merged.select("sketch", "day"), table_path, ["day"])
     return read_daily_sketches(spark, table_path).select(
         "day", F.hll_sketch_estimate("sketch").cast("bigint").alias("callers")
     )

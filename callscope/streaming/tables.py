@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callscope.session import checkpoint_root
+from callscope.session import checkpoint_root, scratch_path
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -49,13 +49,39 @@ def bucket_of(key: Column | str, buckets: int) -> Column:
     return F.pmod(F.xxhash64(col), F.lit(buckets)).cast("int")
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
     return bool(fs.exists(hpath))
 
 
+def overwrite_from_copy(spark: SparkSession, merged: DataFrame, path: str, partition_cols: list[str]) -> None:
+    """Overwrite the partitions of ``merged`` at ``path`` when ``merged`` reads from ``path`` itself.
+
+    ``merged`` is first written to a new folder below the shared checkpoint
+    folder and read back, so the overwrite never reads the files it is
+    replacing; that folder, made by this call, is removed afterwards.
+    """
+    staging = scratch_path(spark, "merge")
+    merged.write.parquet(staging)
+    try:
+        copy = spark.read.schema(merged.schema).parquet(staging)
+        (
+            copy.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*partition_cols)
+            .parquet(path)
+        )
+    finally:
+        fs, hpath = _fs(spark, staging)
+        fs.delete(hpath, True)
+
+
 def upsert_partitions(
     spark: SparkSession,
     changed: DataFrame,
@@ -69,8 +95,8 @@ def upsert_partitions(
     ``changed`` holds complete new values (not increments) and the partition
     columns, so applying the same ``changed`` twice gives the same table.
     The touched partitions are read, the changed keys replaced, the result
-    materialized in the checkpoint folder and written back with dynamic
-    partition overwrite; untouched partitions are not read or written.
+    staged in the checkpoint folder and written back with dynamic partition
+    overwrite; untouched partitions are not read or written.
     """
     touched = [tuple(r) for r in changed.select(*partition_cols).distinct().collect()]
     if not touched:
@@ -93,7 +119,8 @@ def upsert_partitions(
             match = term if match is None else (match & term)
         kept = existing.join(new_keys, match, "left_anti")
         merged = kept.unionByName(changed.select(*existing.columns))
-    merged = merged.checkpoint(eager=True)
+        overwrite_from_copy(spark, merged, path, partition_cols)
+        return
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
