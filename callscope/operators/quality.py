@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callscope.functions.lines import file_date, parse_integer_text
+from callscope.functions.lines import file_date, parse_integer_text, switch_of
 from callscope.operators.filters import known_callers
 from callscope.schema import EXPORT_COLUMNS, MESSAGE_COLUMNS
 
@@ -112,3 +112,33 @@ def export_file_audit(messages: DataFrame, lines: DataFrame, manifest: DataFrame
         declared.alias("declared_lines"),
         audit_status(received, deliveries, declared).alias("status"),
     )
+
+
+def switch_gap_days(messages: DataFrame, lines: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Export days without any received file, per switch, between its first and last received day.
+
+    A file counts as received when its name occurs in the message or line
+    table.  ``listed`` tells whether the manifest lists a file of that switch
+    for the day (a delivery that never arrived) or not (the switch wrote
+    nothing, or the day is missing from the manifest as well).  Names are
+    reduced to distinct files before parsing, and each switch's day axis is
+    generated from its own first and last day.
+    """
+    names = (
+        messages.select(F.col("export_file").alias("f"))
+        .unionByName(lines.select(F.col("file_name").alias("f")))
+        .distinct()
+    )
+    got = (
+        names.select(switch_of("f").alias("switch_id"), file_date("f").alias("day"))
+        .where(F.col("switch_id").isNotNull() & F.col("day").isNotNull())
+        .distinct()
+    )
+    span = got.groupBy("switch_id").agg(F.min("day").alias("_lo"), F.max("day").alias("_hi"))
+    days = span.select("switch_id", F.explode(F.sequence("_lo", "_hi")).alias("day"))
+    listed = manifest.select("switch_id", F.col("export_date").alias("day")).distinct().withColumn("listed", F.lit(True))
+    return (
+        days.join(got, ["switch_id", "day"], "left_anti")
+        .join(listed, ["switch_id", "day"], "left")
+        .select("switch_id", "day", F.coalesce("listed", F.lit(False)).alias("listed"))
+    )

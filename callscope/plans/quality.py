@@ -34,6 +34,11 @@ def export_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.export_file_audit(_messages(spark, tables_dir), read_lines(spark, tables_dir), read_manifest(spark, tables_dir))
 
 
+def switch_gap_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per switch, the export days between its first and last file with no file received."""
+    return quality.switch_gap_days(_messages(spark, tables_dir), read_lines(spark, tables_dir), read_manifest(spark, tables_dir))
+
+
 # DuckDB statements over the tables registered as views under their own
 # names, stating what the jobs above return.
 _EXPORT_COLS = ("date_, dateTime, wrt, stid, dtid, part, component, aNumber, a1, a2, a3, a4, a5, "
@@ -88,3 +93,18 @@ SELECT file_name, received_rows, deliveries, declared_lines,
             WHEN received_rows > declared_lines THEN 'over' ELSE 'complete' END AS status
 FROM a
 """
+
+SWITCH_GAP_DAYS_SQL = """
+WITH names AS (SELECT DISTINCT f FROM (SELECT export_file AS f FROM signal_messages
+                                       UNION ALL SELECT file_name AS f FROM export_lines)),
+got AS (SELECT DISTINCT CAST(regexp_extract(f, '^sw([0-9]+)_', 1) AS BIGINT) AS switch_id,
+               CAST(strptime(regexp_extract(f, '^[^_]*_([0-9]{8})', 1), '%Y%m%d') AS DATE) AS day FROM names),
+span AS (SELECT switch_id, min(day) AS lo, max(day) AS hi FROM got GROUP BY 1),
+days AS (SELECT switch_id, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS day FROM span),
+listed AS (SELECT DISTINCT switch_id, export_date AS day FROM export_files)
+SELECT d.switch_id, d.day, (l.switch_id IS NOT NULL) AS listed
+FROM days AS d
+LEFT JOIN got AS g ON g.switch_id = d.switch_id AND g.day = d.day
+LEFT JOIN listed AS l ON l.switch_id = d.switch_id AND l.day = d.day
+WHERE g.switch_id IS NULL
+"""

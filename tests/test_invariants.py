@@ -90,3 +90,17 @@ def test_typed_records_from_text_files(spark, scratch):
     path = write_lines(scratch, "sw00001_20240501.csv", GOLDEN_LINES)
     rows = typed_records_from_files(spark, path).collect()
     assert len(rows) == len(GOLDEN_LINES)
+
+
+def test_switch_gap_days_on_made_up_files(spark):
+    from callscope.operators.quality import switch_gap_days
+
+    m = _m(spark, "sf0.001").limit(0)
+    # Made-up file names: switch 1 has files on the 1st, 2nd and 5th, switch 2 only on the 3rd.
+    names = ["sw00001_20240301.csv", "sw00001_20240302.csv", "sw00001_20240305.csv", "sw00002_20240303.csv"]
+    lines = spark.createDataFrame([(i, n, 1, "x") for i, n in enumerate(names)], "line_id bigint, file_name string, line_no int, line string")
+    manifest = spark.createDataFrame(
+        [("sw00001_20240304.csv", 1, "2024-03-04")], "file_name string, switch_id bigint, export_date string"
+    ).withColumn("export_date", F.to_date("export_date"))
+    got = sorted((r[0], r[1].isoformat(), r[2]) for r in switch_gap_days(m, lines, manifest).collect())
+    assert got == [(1, "2024-03-03", False), (1, "2024-03-04", True)]

@@ -44,6 +44,7 @@ CASES = [
     (quality.late_arrivals, quality.LATE_ARRIVALS_SQL),
     (quality.caller_key_collisions, quality.CALLER_KEY_COLLISIONS_SQL),
     (quality.export_file_audit, quality.EXPORT_FILE_AUDIT_SQL),
+    (quality.switch_gap_days, quality.SWITCH_GAP_DAYS_SQL),
     (analytics.call_volume_trend, analytics.CALL_VOLUME_TREND_SQL),
 ]
 
