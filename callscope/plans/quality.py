@@ -5,38 +5,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from callscope.operators import quality
-from callscope.plans.reports import _messages
+from callscope.plans.reports import messages_table
 from callscope.sources.tables import read_lines, read_manifest
 
 
 def ingest_quality_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Totals of rows, missing fields, exact repeats and day mismatches."""
-    return quality.ingest_quality_counts(_messages(spark, tables_dir))
+    return quality.ingest_quality_counts(messages_table(spark, tables_dir))
 
 
 def duplicate_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages occurring more than once, with copies and files."""
-    return quality.duplicate_messages(_messages(spark, tables_dir))
+    return quality.duplicate_messages(messages_table(spark, tables_dir))
 
 
 def late_arrivals(spark: SparkSession, tables_dir: str, min_lag: int = 2) -> DataFrame:
     """Rows that reached a file dated ``min_lag`` or more days after their day."""
-    return quality.late_arrivals(_messages(spark, tables_dir), min_lag)
+    return quality.late_arrivals(messages_table(spark, tables_dir), min_lag)
 
 
 def caller_key_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Integers reached from several written forms of a calling number."""
-    return quality.caller_key_collisions(_messages(spark, tables_dir))
+    return quality.caller_key_collisions(messages_table(spark, tables_dir))
 
 
 def export_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per file: rows received against the manifest, with a status."""
-    return quality.export_file_audit(_messages(spark, tables_dir), read_lines(spark, tables_dir), read_manifest(spark, tables_dir))
+    return quality.export_file_audit(messages_table(spark, tables_dir), read_lines(spark, tables_dir), read_manifest(spark, tables_dir))
 
 
 def switch_gap_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per switch, the export days between its first and last file with no file received."""
-    return quality.switch_gap_days(_messages(spark, tables_dir), read_lines(spark, tables_dir), read_manifest(spark, tables_dir))
+    return quality.switch_gap_days(messages_table(spark, tables_dir), read_lines(spark, tables_dir), read_manifest(spark, tables_dir))
 
 
 # DuckDB statements over the tables registered as views under their own

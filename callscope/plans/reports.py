@@ -13,109 +13,110 @@ from callscope.sources.tables import read_messages
 DEFAULT_HISTORY_AS_OF = month_ends("2024-02-01", "2024-07-31")
 
 
-def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+def messages_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The message table below ``tables_dir``, with the session pinned to UTC."""
     ensure_utc(spark)
     return read_messages(spark, tables_dir)
 
 
 def caller_activity_report(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Nested-period call counts of every caller (see :func:`callscope.operators.activity.caller_activity_report`)."""
-    return activity.caller_activity_report(_messages(spark, tables_dir), as_of)
+    return activity.caller_activity_report(messages_table(spark, tables_dir), as_of)
 
 
 def caller_activity_joined(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """The caller report in its join form: distinct callers left-joined to each period's counts."""
-    return activity.caller_activity_joined(_messages(spark, tables_dir), as_of)
+    return activity.caller_activity_joined(messages_table(spark, tables_dir), as_of)
 
 
 def callers_left_join(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Every caller with its "30"-period call count, NULL when none."""
-    return activity.callers_left_join(_messages(spark, tables_dir), as_of)
+    return activity.callers_left_join(messages_table(spark, tables_dir), as_of)
 
 
 def caller_activity_history(spark: SparkSession, tables_dir: str, as_of_dates=DEFAULT_HISTORY_AS_OF) -> DataFrame:
     """The caller report for each month end of a backfill, in one job."""
-    return activity.caller_activity_history(_messages(spark, tables_dir), as_of_dates)
+    return activity.caller_activity_history(messages_table(spark, tables_dir), as_of_dates)
 
 
 def caller_activity_as_known(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """The caller report over the files dated up to ``as_of`` only."""
-    return activity.caller_activity_as_known(_messages(spark, tables_dir), as_of)
+    return activity.caller_activity_as_known(messages_table(spark, tables_dir), as_of)
 
 
 def stage_counts(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Kept rows, calls per nested period and distinct callers, in one row."""
-    return activity.stage_counts(_messages(spark, tables_dir), as_of)
+    return activity.stage_counts(messages_table(spark, tables_dir), as_of)
 
 
 def distinct_callers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct calling number."""
-    return activity.distinct_callers(_messages(spark, tables_dir))
+    return activity.distinct_callers(messages_table(spark, tables_dir))
 
 
 def calls_per_caller(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, months: int = 1) -> DataFrame:
     """Call rows per caller in the 1-, 2- or 3-month period."""
-    return activity.calls_per_caller(_messages(spark, tables_dir), as_of, months)
+    return activity.calls_per_caller(messages_table(spark, tables_dir), as_of, months)
 
 
 def silent_callers(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Callers without a call in the "90" period, with their message count and latest day."""
-    return activity.silent_callers(_messages(spark, tables_dir), as_of)
+    return activity.silent_callers(messages_table(spark, tables_dir), as_of)
 
 
 def lapsed_callers(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Callers with calls in the "90" period but none in its last month."""
-    return activity.lapsed_callers(_messages(spark, tables_dir), as_of)
+    return activity.lapsed_callers(messages_table(spark, tables_dir), as_of)
 
 
 def new_callers(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Callers whose first call falls in the "30" period."""
-    return activity.new_callers(_messages(spark, tables_dir), as_of)
+    return activity.new_callers(messages_table(spark, tables_dir), as_of)
 
 
 def known_callers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages with a calling number."""
-    return filters.known_callers(_messages(spark, tables_dir))
+    return filters.known_callers(messages_table(spark, tables_dir))
 
 
 def calls_like(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Call starts with a caller, by case-sensitive pattern."""
-    return filters.calls_like(_messages(spark, tables_dir))
+    return filters.calls_like(messages_table(spark, tables_dir))
 
 
 def calls_contains(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Call starts by literal substring, caller or not."""
-    return filters.calls_contains(_messages(spark, tables_dir))
+    return filters.calls_contains(messages_table(spark, tables_dir))
 
 
 def period_90_calls(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Call starts with a caller in ``(B(4), B(1)]``."""
-    return filters.period_calls(_messages(spark, tables_dir), as_of, 3)
+    return filters.period_calls(messages_table(spark, tables_dir), as_of, 3)
 
 
 def period_60_calls(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Call starts with a caller in ``(B(3), B(1)]``."""
-    return filters.period_calls(_messages(spark, tables_dir), as_of, 2)
+    return filters.period_calls(messages_table(spark, tables_dir), as_of, 2)
 
 
 def period_30_calls(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Call starts with a caller in ``(B(2), B(1)]``."""
-    return filters.period_calls(_messages(spark, tables_dir), as_of, 1)
+    return filters.period_calls(messages_table(spark, tables_dir), as_of, 1)
 
 
 def recent_records(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Messages with a caller after ``B(1)``, any operation, later days included."""
-    return filters.recent_records(_messages(spark, tables_dir), as_of)
+    return filters.recent_records(messages_table(spark, tables_dir), as_of)
 
 
 def sorted_by_caller(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages with a caller, globally ordered by calling number."""
-    return filters.sorted_by_caller(_messages(spark, tables_dir))
+    return filters.sorted_by_caller(messages_table(spark, tables_dir))
 
 
 def preview(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, n: int = 20) -> DataFrame:
     """The first ``n`` calls of the "90" period in a repeatable order."""
-    return filters.preview(_messages(spark, tables_dir), as_of, n)
+    return filters.preview(messages_table(spark, tables_dir), as_of, n)
 
 
 # DuckDB statements over the tables registered as views under their own

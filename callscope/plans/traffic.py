@@ -6,67 +6,67 @@ from pyspark.sql import DataFrame, SparkSession
 
 from callscope.functions.periods import DEFAULT_AS_OF
 from callscope.operators import traffic
-from callscope.plans.reports import _messages
+from callscope.plans.reports import messages_table
 
 
 def daily_call_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Calls and distinct callers per day."""
-    return traffic.daily_call_counts(_messages(spark, tables_dir))
+    return traffic.daily_call_counts(messages_table(spark, tables_dir))
 
 
 def calls_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Calls per UTC hour of day, with shares."""
-    return traffic.calls_by_hour(_messages(spark, tables_dir))
+    return traffic.calls_by_hour(messages_table(spark, tables_dir))
 
 
 def monthly_call_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages, calls and callers per calendar month."""
-    return traffic.monthly_call_series(_messages(spark, tables_dir))
+    return traffic.monthly_call_series(messages_table(spark, tables_dir))
 
 
 def caller_monthly_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Calls per caller and calendar month."""
-    return traffic.caller_monthly_calls(_messages(spark, tables_dir))
+    return traffic.caller_monthly_calls(messages_table(spark, tables_dir))
 
 
 def caller_month_over_month(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per caller: calls last month, the month before, and the change."""
-    return traffic.caller_month_over_month(_messages(spark, tables_dir), as_of)
+    return traffic.caller_month_over_month(messages_table(spark, tables_dir), as_of)
 
 
 def caller_first_last_call(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First and last call time and call count per caller."""
-    return traffic.caller_first_last_call(_messages(spark, tables_dir))
+    return traffic.caller_first_last_call(messages_table(spark, tables_dir))
 
 
 def called_number_fanout(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Calls and distinct called numbers per caller in the "90" period."""
-    return traffic.called_number_fanout(_messages(spark, tables_dir), as_of)
+    return traffic.called_number_fanout(messages_table(spark, tables_dir), as_of)
 
 
 def top_called_numbers(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, k: int = 20) -> DataFrame:
     """The ``k`` most-called numbers of the "90" period."""
-    return traffic.top_called_numbers(_messages(spark, tables_dir), as_of, k)
+    return traffic.top_called_numbers(messages_table(spark, tables_dir), as_of, k)
 
 
 def top_callers(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, k: int = 100) -> DataFrame:
     """The ``k`` busiest callers of the "90" period."""
-    return traffic.top_callers(_messages(spark, tables_dir), as_of, k)
+    return traffic.top_callers(messages_table(spark, tables_dir), as_of, k)
 
 
 def component_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages and callers per operation name and dialogue portion."""
-    return traffic.component_counts(_messages(spark, tables_dir))
+    return traffic.component_counts(messages_table(spark, tables_dir))
 
 
 def switch_daily_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages, calls and late rows per switch and export day."""
-    return traffic.switch_daily_volume(_messages(spark, tables_dir))
+    return traffic.switch_daily_volume(messages_table(spark, tables_dir))
 
 
 def recent_messages_per_caller(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per caller: recent messages, calls among them and latest day."""
-    return traffic.recent_messages_per_caller(_messages(spark, tables_dir), as_of)
+    return traffic.recent_messages_per_caller(messages_table(spark, tables_dir), as_of)
 
 
 # DuckDB statements over the tables registered as views under their own
