@@ -76,8 +76,10 @@ def heavy_callers(messages: DataFrame, as_of=DEFAULT_AS_OF, share: float = 0.01)
     """Callers with more than ``share`` of all calls in the "90" period, with their counts.
 
     Counts are exact (partial aggregation makes them as cheap as a sketch
-    here); the total is a scalar subquery evaluated once.
+    here).  The total is a scalar subquery that counts the period's calls
+    straight from the scan -- per-task counts and a one-row merge, no
+    shuffle of callers.
     """
     per_caller = calls_per_caller(messages, as_of, 3)
-    total = per_caller.agg(F.sum("calls")).scalar()
+    total = period_calls(messages, as_of, 3).agg(F.count(F.lit(1))).scalar()
     return per_caller.where(F.col("calls") > F.lit(share) * total)
