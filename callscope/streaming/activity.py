@@ -42,8 +42,14 @@ def start_caller_activity_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = False,
     state_partitions: int | None = None,
+    buckets: int = BUCKETS,
 ) -> StreamingQuery:
-    """Start the query; ``available_now`` processes what is there and stops."""
+    """Start the query; ``available_now`` processes what is there and stops.
+
+    The report table is split into ``buckets`` partitions by caller hash; a
+    batch rewrites the buckets holding the callers it changed, so more
+    buckets mean smaller rewrites for batches that touch few callers.
+    """
     ensure_utc(spark)
     prepare_streaming(spark)
     hi = boundary(as_of, 1)
@@ -57,7 +63,7 @@ def start_caller_activity_stream(
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select("aNumber", "n30", "n60", "n90", bucket_of("aNumber", BUCKETS).alias("bucket")).persist()
+        changed = batch.select("aNumber", "n30", "n60", "n90", bucket_of("aNumber", buckets).alias("bucket")).persist()
         try:
             upsert_partitions(spark, changed, table_path, ["aNumber"], ["bucket"], _STATE_DDL)
         finally:

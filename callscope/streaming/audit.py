@@ -56,6 +56,7 @@ def start_file_audit_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = False,
     state_partitions: int | None = None,
+    buckets: int = BUCKETS,
 ) -> StreamingQuery:
     """Start the query; tables ``parts`` and ``audit`` live under ``table_path``."""
     ensure_utc(spark)
@@ -78,7 +79,7 @@ def start_file_audit_stream(
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.withColumn("bucket", bucket_of("file_name", BUCKETS)).persist()
+        changed = batch.withColumn("bucket", bucket_of("file_name", buckets)).persist()
         try:
             upsert_partitions(spark, changed, parts_path, ["file_name", "kind", "delivered_at"], ["bucket"], PARTS_DDL)
             files = changed.select("file_name").distinct()
