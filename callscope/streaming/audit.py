@@ -83,10 +83,10 @@ def start_file_audit_stream(
         try:
             upsert_partitions(spark, changed, parts_path, ["file_name", "kind", "delivered_at"], ["bucket"], PARTS_DDL)
             files = changed.select("file_name").distinct()
-            buckets = [r[0] for r in changed.select("bucket").distinct().collect()]
+            touched_buckets = [r[0] for r in changed.select("bucket").distinct().collect()]
             touched = (
                 spark.read.schema(PARTS_DDL).parquet(parts_path)
-                .where(F.col("bucket").isin(buckets))
+                .where(F.col("bucket").isin(touched_buckets))
                 .join(files, "file_name", "left_semi")
             )
             upsert_partitions(spark, audit_from_parts(touched), audit_path, ["file_name"], ["bucket"], AUDIT_DDL)
