@@ -91,3 +91,23 @@ def test_empty_date_on_call_row_falls_in_no_period(spark, scratch):
     lines = [GOLDEN_LINES[5].replace('"2024-04-01"', '""')]
     report = _report_dict(caller_activity_report(read_export_csv(spark, write_lines(scratch, "e.csv", lines)), DEFAULT_AS_OF))
     assert report == {"1001": (None, None, None, None)}
+
+
+def test_command_line_entry_point(scratch):
+    import subprocess
+    import sys
+
+    path = write_lines(os.path.join(scratch, "in"), "cli_export.csv", GOLDEN_LINES)
+    out_folder = os.path.join(scratch, "done")
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = dict(os.environ, PYTHONPATH=repo + os.pathsep + os.environ.get("PYTHONPATH", ""))
+    proc = subprocess.run(
+        [sys.executable, "-m", "callscope.plans.report_job", path, out_folder, "--as-of", "2024-05-31", "--master", "local[2]"],
+        capture_output=True, text=True, env=env, timeout=300,
+    )
+    assert proc.returncode == 0, proc.stderr[-2000:]
+    out = proc.stdout.strip().splitlines()[-1]
+    assert out.endswith("cli_export_done.csv")
+    parts = glob.glob(os.path.join(out, "part-*"))
+    with open(parts[0], encoding="utf-8") as fh:
+        assert fh.read().splitlines()[1:] == ["01001,1,1,1,1", "1001,2,2,4,6", "1002,,,,", "1003,,,,2", "1004,,,,"]
