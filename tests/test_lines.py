@@ -124,3 +124,20 @@ def test_line_fields(spark):
     assert got == [("s01", "InitialDPArg"), ('"s', "BEGIN"), ("s01", "InitialDPArg"), ("d", "g")]
     with pytest.raises(Exception, match="fewer than 7"):
         line_fields(_lines(spark, [GOLDEN_LINES[0], ""])).count()
+
+
+def test_typed_records_can_be_kept_for_several_actions(spark, scratch):
+    import os
+
+    from callscope.plans.records import typed_records as typed_job
+
+    folder = os.path.join(scratch, "tables")
+    os.makedirs(folder)
+    _lines(spark, GOLDEN_LINES).write.parquet(os.path.join(folder, "export_lines.parquet"))
+    typed = typed_job(spark, folder, cache=True)
+    try:
+        assert typed.is_cached
+        assert typed.count() == len(GOLDEN_LINES)
+        assert typed.where("component = 'InitialDPArg'").count() == 13
+    finally:
+        typed.unpersist()
