@@ -93,7 +93,7 @@ def test_typed_ingest_stream_exactly_once(spark, scratch):
 
 
 def _watermark_brute(rows, lateness=dt.timedelta(hours=48)):
-    """Batches by file date, oldest first; the contract's rule applied row by row."""
+    """Batches by file date, oldest first; the job's rule applied row by row."""
     by_date = {}
     for a, t, f in rows:
         by_date.setdefault(f[-12:-4], []).append((a, t, f))
