@@ -1,10 +1,18 @@
 """Running per-month message, call and caller totals over arriving export files.
 
-Distinct callers need exact per-(month, caller) state, so the streaming
-aggregation is keyed by month and caller; each micro-batch upserts the
-changed (month, caller) rows into a table partitioned by month, then
-recomputes the totals of just the touched months into the result table.
+Two streaming queries share the source folder and write separate small
+tables, joined on read:
+
+* totals: messages and calls per month, a streaming aggregation whose state
+  is one row per month;
+* callers: distinct calling numbers among each month's calls -- streaming
+  deduplication on (month, caller) feeding a count per month, so the state
+  holds only the pairs' keys and each batch writes a few month rows.
+
 Late rows for an old month simply update that month; no month is closed.
+Both sinks replace month rows with complete values, so replays are
+idempotent, and each query's checkpoint makes restarts resume after the
+last completed batch.
 """
 
 from __future__ import annotations
@@ -18,8 +26,19 @@ from callscope.session import ensure_utc
 from callscope.streaming.activity import message_stream
 from callscope.streaming.tables import prepare_streaming, start_with_partitions, table_exists, upsert_partitions
 
-_PAIR_DDL = "aNumber STRING, messages BIGINT, calls BIGINT, month DATE"
-_TOTALS_DDL = "messages BIGINT, calls BIGINT, callers BIGINT, month DATE"
+_TOTALS_DDL = "messages BIGINT, calls BIGINT, month DATE"
+_CALLERS_DDL = "callers BIGINT, month DATE"
+
+
+def _upserting(spark: SparkSession, path: str, ddl: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        changed = batch.persist()
+        try:
+            upsert_partitions(spark, changed, path, ["month"], ["month"], ddl)
+        finally:
+            changed.unpersist()
+
+    return write
 
 
 def start_monthly_call_series_stream(
@@ -30,45 +49,42 @@ def start_monthly_call_series_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = False,
     state_partitions: int | None = None,
-) -> StreamingQuery:
-    """Start the query; the result table is ``table_path/totals``."""
+) -> tuple[StreamingQuery, StreamingQuery]:
+    """Start both queries (totals, callers); tables ``totals`` and ``callers`` live under ``table_path``."""
     ensure_utc(spark)
     prepare_streaming(spark)
-    pairs_path, totals_path = f"{table_path}/month_callers", f"{table_path}/totals"
-    pairs = (
-        message_stream(spark, source_dir, max_files_per_trigger)
-        .where(F.col("date_").isNotNull())
-        .groupBy(F.trunc("date_", "month").alias("month"), "aNumber")
-        .agg(F.count(F.lit(1)).alias("messages"), F.count_if(is_call()).alias("calls"))
+    dated = message_stream(spark, source_dir, max_files_per_trigger).where(F.col("date_").isNotNull())
+    month = F.trunc("date_", "month").alias("month")
+    totals = dated.groupBy(month).agg(F.count(F.lit(1)).alias("messages"), F.count_if(is_call()).alias("calls"))
+    callers = (
+        dated.where(is_call() & F.col("aNumber").isNotNull())
+        .select(month, "aNumber")
+        .dropDuplicates(["month", "aNumber"])
+        .groupBy("month")
+        .agg(F.count(F.lit(1)).alias("callers"))
     )
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.persist()
-        try:
-            upsert_partitions(spark, changed, pairs_path, ["month", "aNumber"], ["month"], _PAIR_DDL)
-            months = [r[0] for r in changed.select("month").distinct().collect()]
-            totals = (
-                spark.read.schema(_PAIR_DDL).parquet(pairs_path)
-                .where(F.col("month").isin(months))
-                .groupBy("month")
-                .agg(
-                    F.sum("messages").cast("bigint").alias("messages"),
-                    F.sum("calls").cast("bigint").alias("calls"),
-                    F.count_if(F.col("aNumber").isNotNull() & (F.col("calls") > 0)).alias("callers"),
-                )
-            )
-            upsert_partitions(spark, totals, totals_path, ["month"], ["month"], _TOTALS_DDL)
-        finally:
-            changed.unpersist()
-
-    writer = pairs.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(write)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return start_with_partitions(spark, writer, state_partitions)
+    queries = []
+    for name, agg, ddl in (("totals", totals, _TOTALS_DDL), ("callers", callers, _CALLERS_DDL)):
+        writer = (
+            agg.writeStream.outputMode("update")
+            .option("checkpointLocation", f"{checkpoint_dir}/{name}")
+            .foreachBatch(_upserting(spark, f"{table_path}/{name}", ddl))
+        )
+        writer = writer.trigger(availableNow=True) if available_now else writer
+        queries.append(start_with_partitions(spark, writer, state_partitions))
+    return queries[0], queries[1]
 
 
 def read_monthly_call_series_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The maintained monthly totals: ``month, messages, calls, callers``."""
-    totals_path = f"{table_path}/totals"
+    totals_path, callers_path = f"{table_path}/totals", f"{table_path}/callers"
     if not table_exists(spark, totals_path):
         return spark.createDataFrame([], "month DATE, messages BIGINT, calls BIGINT, callers BIGINT")
-    return spark.read.schema(_TOTALS_DDL).parquet(totals_path).select("month", "messages", "calls", "callers")
+    totals = spark.read.schema(_TOTALS_DDL).parquet(totals_path)
+    if table_exists(spark, callers_path):
+        callers = spark.read.schema(_CALLERS_DDL).parquet(callers_path)
+    else:
+        callers = spark.createDataFrame([], _CALLERS_DDL)
+    return totals.join(callers, "month", "left").select(
+        "month", "messages", "calls", F.coalesce("callers", F.lit(0)).cast("bigint").alias("callers")
+    )

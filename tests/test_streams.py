@@ -38,9 +38,10 @@ def _offer(df, key, day, folder, first_wave):
 
 
 def _run(start):
-    q = start()
-    q.awaitTermination()
-    assert q.exception() is None
+    started = start()
+    for q in started if isinstance(started, tuple) else (started,):
+        q.awaitTermination()
+        assert q.exception() is None
 
 
 def _rows(df):
