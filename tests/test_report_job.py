@@ -111,3 +111,18 @@ def test_command_line_entry_point(scratch):
     parts = glob.glob(os.path.join(out, "part-*"))
     with open(parts[0], encoding="utf-8") as fh:
         assert fh.read().splitlines()[1:] == ["01001,1,1,1,1", "1001,2,2,4,6", "1002,,,,", "1003,,,,2", "1004,,,,"]
+
+
+def test_default_anchor_is_today(spark, scratch):
+    import datetime as dt
+
+    from callscope.functions.periods import boundary
+
+    today = dt.datetime.now(dt.timezone.utc).date()
+    # One made-up call inside the "30" period counted from today, one far outside it.
+    inside = boundary(today, 2) + dt.timedelta(days=1)
+    line = GOLDEN_LINES[0].replace('"2024-01-31","2024-01-31 23:59:59"', f'"{inside}","{inside} 12:00:00"')
+    path = write_lines(os.path.join(scratch, "in"), "today.csv", [line, GOLDEN_LINES[1]])
+    out = run_report(spark, path, os.path.join(scratch, "done"))
+    rows = spark.read.csv(out, header=True).collect()
+    assert [tuple(r) for r in rows] == [("1001", "1", "1", "1", "1")]
