@@ -93,15 +93,16 @@ def call_graph_components(messages: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame
     return connected_components(call_edges(messages, as_of))
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_rounds: int = 1000) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_rounds: int = 1000) -> DataFrame:
     """``number, score``: the stationary random-surfer rank of a weighted directed graph.
 
     ``edges`` has ``src, dst, w``.  Each round moves every vertex's score
     along its out-edges in proportion to weight, spreads the score of
     vertices without out-edges evenly, and adds ``(1 - damping) / N``.
-    Iteration stops when the total absolute change of a round falls below
-    ``tol``; the remaining error is then below ``tol * damping / (1 - damping)``.
-    One aggregation per round yields both that change and the next round's
+    Iteration stops when no vertex's score changes by ``tol`` or more in a
+    round.  A per-vertex test, unlike a sum over all vertices, is not
+    swamped by rounding noise on graphs with very many vertices.  One
+    aggregation per round yields both that change and the next round's
     dangling mass, so each round is a single job.
     """
     spark = edges.sparkSession
@@ -136,7 +137,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_r
         )
         new = rounds.advance(new)
         change, dangling = new.agg(
-            F.sum(F.abs(F.col("score") - F.col("_old"))),
+            F.max(F.abs(F.col("score") - F.col("_old"))),
             F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("score"))), F.lit(0.0)),
         ).first()
         rounds.replace(new.select("number", "has_out", "score"))
