@@ -19,6 +19,7 @@ from pyspark.sql import SparkSession
 
 from callscope.operators.activity import caller_activity_report
 from callscope.sources.export_csv import read_export_csv
+from callscope.sources.fs import path_exists, remove_own_path
 from callscope.sources.sinks import report_output_path, write_single_csv
 
 
@@ -26,18 +27,6 @@ class OutputExistsError(FileExistsError):
     """The report's output path is already there."""
 
 
-def _fs_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its file system (local, HDFS, object store)."""
-    fs, hpath = _fs_path(spark, path)
-    return bool(fs.exists(hpath))
-
-
 def run_report(spark: SparkSession, input_path: str, output_folder: str, as_of=None) -> str:
     """Run the report job and return the output path.
 
@@ -53,9 +42,7 @@ def run_report(spark: SparkSession, input_path: str, output_folder: str, as_of=N
     try:
         write_single_csv(report, out, sort_by=["aNumber"])
     except Exception:
-        fs, hpath = _fs_path(spark, out)
-        if fs.exists(hpath):
-            fs.delete(hpath, True)
+        remove_own_path(spark, out)
         raise
     return out
 

@@ -9,6 +9,7 @@ from callscope.functions.periods import DEFAULT_AS_OF, to_date
 from callscope.operators.activity import caller_activity_report
 from callscope.schema import MESSAGE_COLUMNS, MESSAGE_SCHEMA, REPORT_COLUMNS
 from callscope.session import ensure_utc
+from callscope.sources.fs import path_exists
 
 HISTORY_COLUMNS = ["as_of"] + REPORT_COLUMNS
 HISTORY_DDL = "as_of DATE, aNumber STRING, outgoing_calls_30 BIGINT, outgoing_calls_30_upd BIGINT, " \
@@ -53,12 +54,9 @@ def load_messages_by_day(spark: SparkSession, batch: DataFrame, table_path: str)
 
 def read_history(spark: SparkSession, history_path: str) -> DataFrame:
     """The report history table (empty when nothing was merged yet)."""
-    try:
-        return spark.read.schema(HISTORY_DDL).parquet(history_path).select(*HISTORY_COLUMNS)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], HISTORY_DDL)
-        raise
+    if not path_exists(spark, history_path):
+        return spark.createDataFrame([], HISTORY_DDL)
+    return spark.read.schema(HISTORY_DDL).parquet(history_path).select(*HISTORY_COLUMNS)
 
 
 def merge_report_history(spark: SparkSession, messages: DataFrame, history_path: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -110,12 +108,12 @@ def merge_daily_caller_sketches(spark: SparkSession, batch: DataFrame, table_pat
     read of this small table.  Returns ``day, callers`` over the whole table.
     """
     from callscope.operators.approx import daily_caller_sketches
-    from callscope.streaming.tables import overwrite_from_copy, table_exists
+    from callscope.streaming.tables import overwrite_from_copy
 
     ensure_utc(spark)
     fresh = daily_caller_sketches(batch)
     merged = fresh
-    if table_exists(spark, table_path):
+    if path_exists(spark, table_path):
         days = fresh.select("day")
         old = read_daily_sketches(spark, table_path).join(days, "day", "left_semi")
         merged = old.unionByName(fresh).groupBy("day").agg(F.hll_union_agg("sketch").alias("sketch"))

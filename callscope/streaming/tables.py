@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callscope.session import checkpoint_root, scratch_path
+from callscope.sources.fs import path_exists, remove_own_path
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -49,15 +50,9 @@ def bucket_of(key: Column | str, buckets: int) -> Column:
     return F.pmod(F.xxhash64(col), F.lit(buckets)).cast("int")
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
 def table_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs(spark, path)
-    return bool(fs.exists(hpath))
+    """Whether a table folder exists at ``path``."""
+    return path_exists(spark, path)
 
 
 def overwrite_from_copy(spark: SparkSession, merged: DataFrame, path: str, partition_cols: list[str]) -> None:
@@ -78,8 +73,7 @@ def overwrite_from_copy(spark: SparkSession, merged: DataFrame, path: str, parti
             .parquet(path)
         )
     finally:
-        fs, hpath = _fs(spark, staging)
-        fs.delete(hpath, True)
+        remove_own_path(spark, staging)
 
 
 def upsert_partitions(
