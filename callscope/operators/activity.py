@@ -52,6 +52,29 @@ def caller_activity_report(messages: DataFrame, as_of=DEFAULT_AS_OF) -> DataFram
     )
 
 
+REPORT_SQL_TEMPLATE = """
+SELECT aNumber,
+       nullif(count_if(component LIKE '%InitialDP%' AND date_ > DATE '{b2}' AND date_ <= DATE '{b1}'), 0) AS outgoing_calls_30,
+       nullif(count_if(component LIKE '%InitialDP%' AND date_ > DATE '{b2}' AND date_ <= DATE '{b1}'), 0) AS outgoing_calls_30_upd,
+       nullif(count_if(component LIKE '%InitialDP%' AND date_ > DATE '{b3}' AND date_ <= DATE '{b1}'), 0) AS outgoing_calls_60_upd,
+       nullif(count_if(component LIKE '%InitialDP%' AND date_ > DATE '{b4}' AND date_ <= DATE '{b1}'), 0) AS outgoing_calls_90_upd
+FROM {view}
+WHERE aNumber IS NOT NULL
+GROUP BY aNumber
+"""
+
+
+def caller_activity_report_sql(messages: DataFrame, as_of=DEFAULT_AS_OF, view: str = "messages") -> DataFrame:
+    """The caller report answered in Spark SQL over the session view ``view`` of ``messages``.
+
+    Same rows and plan as :func:`caller_activity_report`; the bounds are
+    computed once and written into the statement as date literals.
+    """
+    messages.createOrReplaceTempView(view)
+    bounds = {f"b{k}": boundary(as_of, k).isoformat() for k in (1, 2, 3, 4)}
+    return messages.sparkSession.sql(REPORT_SQL_TEMPLATE.format(view=view, **bounds))
+
+
 def distinct_callers(messages: DataFrame) -> DataFrame:
     """Every distinct non-null calling number, compared as exact strings."""
     return known_callers(messages).select("aNumber").distinct()

@@ -24,6 +24,11 @@ def caller_activity_report(spark: SparkSession, tables_dir: str, as_of=DEFAULT_A
     return activity.caller_activity_report(messages_table(spark, tables_dir), as_of)
 
 
+def caller_activity_report_sql(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The caller report as a SQL statement over the session view ``messages``."""
+    return activity.caller_activity_report_sql(messages_table(spark, tables_dir), as_of)
+
+
 def caller_activity_joined(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """The caller report in its join form: distinct callers left-joined to each period's counts."""
     return activity.caller_activity_joined(messages_table(spark, tables_dir), as_of)

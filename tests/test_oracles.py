@@ -11,6 +11,7 @@ from tests.frames import duckdb_rows, rows_equal, spark_rows
 CASES = [
     (reports.caller_activity_report, reports.CALLER_ACTIVITY_REPORT_SQL),
     (reports.caller_activity_joined, reports.CALLER_ACTIVITY_REPORT_SQL),
+    (reports.caller_activity_report_sql, reports.CALLER_ACTIVITY_REPORT_SQL),
     (reports.callers_left_join, reports.CALLERS_LEFT_JOIN_SQL),
     (reports.caller_activity_history, reports.CALLER_ACTIVITY_HISTORY_SQL),
     (reports.caller_activity_as_known, reports.CALLER_ACTIVITY_AS_KNOWN_SQL),

@@ -32,3 +32,10 @@ def test_global_sort_spreads_ties(spark):
 
     plan = _plan(reports.sorted_by_caller(spark, tables("sf0.01")))
     assert "rangepartitioning(aNumber" in plan and "_spread" in plan
+
+
+def test_sql_form_of_report_plans_like_the_dataframe_form(spark):
+    from tests.conftest import tables
+
+    plan = _plan(reports.caller_activity_report_sql(spark, tables("sf0.01")))
+    assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan
