@@ -55,12 +55,14 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """``number, component``: each vertex labelled with the smallest vertex of its component.
 
     ``edges`` has ``src, dst``; direction is ignored and a self-loop only
-    makes a vertex.  Min-label propagation: every round each vertex takes the
-    smallest label among itself and its neighbours, until no label changes
-    (the number of rounds is bounded by the graph's diameter).  The edge
-    table is reduced to distinct pairs first, so repeated calls cost nothing
-    per round, and the per-vertex minimum is a partial aggregation, so a
-    number with a huge neighbourhood is combined map-side.
+    makes a vertex.  Every round each vertex first takes the smallest label
+    among itself and its neighbours, then jumps to its label's label (a
+    label is always a vertex of the same component).  The jump halves the
+    remaining distance to the root along chains, so long paths need about
+    log2 of their length in rounds instead of their length.  Rounds stop
+    when no label changes.  The edge table is reduced to distinct pairs
+    first, and the per-vertex minimum is a partial aggregation, so a number
+    with a huge neighbourhood is combined map-side.
     """
     pairs = edges.select("src", "dst").where(F.col("src") != F.col("dst"))
     undirected = _checkpointed(
@@ -75,14 +77,21 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
             .groupBy(F.col("dst").alias("number"))
             .agg(F.min("component").alias("offer"))
         )
-        updated = labels.join(offered, "number", "left").select(
+        stepped = labels.join(offered, "number", "left").select(
             "number",
             F.least("component", F.coalesce("offer", "component")).alias("component"),
-            (F.col("offer") < F.col("component")).alias("_moved"),
+            F.col("component").alias("_before"),
         )
-        updated = rounds.advance(updated)
-        moved = updated.where(F.col("_moved")).limit(1).count()
-        rounds.replace(updated.select("number", "component"))
+        stepped = _checkpointed(stepped)
+        parents = stepped.select(F.col("number").alias("component"), F.col("component").alias("_parent"))
+        jumped = stepped.join(parents, "component", "left").select(
+            "number",
+            F.least("component", F.coalesce("_parent", "component")).alias("component"),
+            "_before",
+        )
+        jumped = rounds.advance(jumped)
+        moved = jumped.where(F.col("component") != F.col("_before")).limit(1).count()
+        rounds.replace(jumped.select("number", "component"))
         if moved == 0:
             return rounds.current
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")

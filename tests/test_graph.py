@@ -77,3 +77,11 @@ def test_rank_with_dangling_and_self_loop(spark):
     got = {r["number"]: r["score"] for r in page_rank(edges).collect()}
     want = _rank_brute(rows)
     assert max(abs(got[v] - want[v]) for v in want) < 1e-9
+
+
+def test_components_of_a_long_chain_need_few_rounds(spark):
+    # A made-up chain 000 - 001 - ... - 199: plain label propagation would need 199 rounds.
+    names = [f"{i:03d}" for i in range(200)]
+    edges = spark.createDataFrame(list(zip(names[1:], names[:-1])), "src string, dst string")
+    got = {r["number"]: r["component"] for r in connected_components(edges, max_rounds=30).collect()}
+    assert got == {n: "000" for n in names}
