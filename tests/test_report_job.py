@@ -126,3 +126,13 @@ def test_default_anchor_is_today(spark, scratch):
     out = run_report(spark, path, os.path.join(scratch, "done"))
     rows = spark.read.csv(out, header=True).collect()
     assert [tuple(r) for r in rows] == [("1001", "1", "1", "1", "1")]
+
+
+def test_report_job_reads_a_folder_of_daily_files(spark, scratch):
+    folder = os.path.join(scratch, "export_2024")
+    for i, chunk in enumerate([GOLDEN_LINES[:6], GOLDEN_LINES[6:12], GOLDEN_LINES[12:]]):
+        write_lines(folder, f"sw0000{i}_2024060{i + 1}.csv", chunk)
+    out = run_report(spark, folder, os.path.join(scratch, "done"), DEFAULT_AS_OF)
+    assert out.endswith("done/export_2024_done.csv")
+    rows = spark.read.csv(out, header=True, schema="aNumber string, a bigint, b bigint, c bigint, d bigint").collect()
+    assert {r[0]: tuple(r[1:]) for r in rows} == GOLDEN_REPORT
