@@ -2,9 +2,8 @@
 
 Both algorithms are iterative DataFrame jobs: each round is a join of the
 edge table with the current vertex values and an aggregation per vertex.
-The vertex table is checkpointed to the shared checkpoint folder every
-round, which keeps the plan and lineage short and lets a lost executor cost
-one round at most.
+The vertex table is stored in the shared checkpoint folder every round,
+which keeps the plan short and lets a lost executor cost one round at most.
 """
 
 from __future__ import annotations
@@ -14,7 +13,8 @@ from pyspark.sql import functions as F
 
 from callscope.functions.periods import DEFAULT_AS_OF
 from callscope.operators.filters import period_calls
-from callscope.session import checkpoint_root
+from callscope.session import scratch_path
+from callscope.sources.fs import remove_own_path
 
 
 def call_edges(messages: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -27,74 +27,58 @@ def call_edges(messages: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     )
 
 
-def _checkpointed(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def _stored(df: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """``df`` written below the shared checkpoint folder and read again, and its path.
 
-
-class _Rounds:
-    """The vertex table of the latest round, checkpointed every round.
-
-    Each round reads the previous round's table twice (to send values along
-    edges and to combine them), so without a cut the plan would double with
-    every round; the reliable checkpoint keeps it one round deep and lets a
-    lost executor cost at most one round of recomputation.
+    Each round reads the previous round's table more than once, so without a
+    cut the plan would double with every round.  A stored table also survives
+    lost executors, and its caller can delete it once the next one is written.
     """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path), path
 
-    def __init__(self, first: DataFrame):
-        self.current = _checkpointed(first)
-
-    def advance(self, new: DataFrame) -> DataFrame:
-        return _checkpointed(new)
-
-    def replace(self, new: DataFrame) -> None:
-        self.current = new
 
-
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``number, component``: each vertex labelled with the smallest vertex of its component.
 
-    ``edges`` has ``src, dst``; direction is ignored and a self-loop only
-    makes a vertex.  Every round each vertex first takes the smallest label
-    among itself and its neighbours, then jumps to its label's label (a
-    label is always a vertex of the same component).  The jump halves the
-    remaining distance to the root along chains, so long paths need about
-    log2 of their length in rounds instead of their length.  Rounds stop
-    when no label changes.  The edge table is reduced to distinct pairs
-    first, and the per-vertex minimum is a partial aggregation, so a number
-    with a huge neighbourhood is combined map-side.
+    ``edges`` has ``src, dst`` of any orderable type; direction is ignored and
+    a self-loop only makes a vertex.  In every round each vertex takes the
+    smallest label among its neighbours', offers it to the vertex it was
+    labelled with before as well, and then jumps to its label's label.  Since
+    whole trees of labels merge at once, the number of rounds grows with the
+    logarithm of the number of vertices, also on long paths in random order.
+    All minima are partial aggregations, so a vertex with a huge
+    neighbourhood is combined before the shuffle.  Rounds stop when no label
+    changes; only the last round's table is left in the checkpoint folder.
     """
-    pairs = edges.select("src", "dst").where(F.col("src") != F.col("dst"))
-    undirected = _checkpointed(
-        pairs.unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    )
-    vertices = edges.select(F.col("src").alias("number")).unionByName(edges.select(F.col("dst").alias("number"))).distinct()
-    rounds = _Rounds(vertices.select("number", F.col("number").alias("component")))
-    for _ in range(max_rounds):
-        labels = rounds.current
-        offered = (
-            undirected.join(labels.withColumnRenamed("number", "src"), "src")
-            .groupBy(F.col("dst").alias("number"))
-            .agg(F.min("component").alias("offer"))
+    spark = edges.sparkSession
+    pairs = edges.select("src", "dst").where("src <> dst")
+    undirected, edges_path = _stored(pairs.union(pairs.select("dst", "src")).distinct(), "edges")
+    vertices = edges.select(F.col("src").alias("number")).union(edges.select("dst")).where("number IS NOT NULL").distinct()
+    labels, path = _stored(vertices.select("number", F.col("number").alias("component")), "labels")
+    moved = True
+    while moved:
+        offers = undirected.join(labels, F.col("src") == F.col("number")).groupBy(F.col("dst").alias("_to")).agg(
+            F.min("component").alias("_offer")
         )
-        stepped = labels.join(offered, "number", "left").select(
-            "number",
-            F.least("component", F.coalesce("offer", "component")).alias("component"),
-            F.col("component").alias("_before"),
+        best = F.least("component", "_offer")
+        taken = labels.join(offers, F.col("number") == F.col("_to"), "left").select("number", "component", best.alias("_best"))
+        hooked = (
+            taken.select("number", "_best", F.col("component").alias("_before"))
+            .union(taken.select("component", "_best", F.lit(None)))
+            .groupBy("number")
+            .agg(F.min("_best").alias("_best"), F.max("_before").alias("_before"))
         )
-        stepped = _checkpointed(stepped)
-        parents = stepped.select(F.col("number").alias("component"), F.col("component").alias("_parent"))
-        jumped = stepped.join(parents, "component", "left").select(
-            "number",
-            F.least("component", F.coalesce("_parent", "component")).alias("component"),
-            "_before",
-        )
-        jumped = rounds.advance(jumped)
-        moved = jumped.where(F.col("component") != F.col("_before")).limit(1).count()
-        rounds.replace(jumped.select("number", "component"))
-        if moved == 0:
-            return rounds.current
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+        above = hooked.select(F.col("number").alias("_parent"), F.col("_best").alias("_top"))
+        jumped = hooked.join(above, F.col("_best") == F.col("_parent")).select("number", F.col("_top").alias("component"), "_before")
+        labels, new_path = _stored(jumped, "labels")
+        moved = bool(labels.where("component <> _before").take(1))
+        labels = labels.drop("_before")
+        remove_own_path(spark, path)
+        path = new_path
+    remove_own_path(spark, edges_path)
+    return labels
 
 
 def call_graph_components(messages: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -102,36 +86,34 @@ def call_graph_components(messages: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame
     return connected_components(call_edges(messages, as_of))
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_rounds: int = 1000) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_rounds: int = 1000) -> DataFrame:
     """``number, score``: the stationary random-surfer rank of a weighted directed graph.
 
     ``edges`` has ``src, dst, w``.  Each round moves every vertex's score
     along its out-edges in proportion to weight, spreads the score of
     vertices without out-edges evenly, and adds ``(1 - damping) / N``.
-    Iteration stops when no vertex's score changes by ``tol`` or more in a
-    round.  A per-vertex test, unlike a sum over all vertices, is not
-    swamped by rounding noise on graphs with very many vertices.  One
-    aggregation per round yields both that change and the next round's
-    dangling mass, so each round is a single job.
+    Iteration stops when no vertex's score changes by ``tol`` times the mean
+    score ``1 / N`` or more, so results are equally exact on graphs of every
+    size; it fails if that isn't reached in ``max_rounds``.  One aggregation
+    per round yields both that change and the next round's dangling mass.
+    The tables of earlier rounds are deleted.
     """
     spark = edges.sparkSession
-    out_weight = edges.groupBy("src").agg(F.sum("w").alias("_W"))
-    links = _checkpointed(
-        edges.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("_W")).alias("p"))
+    out_weight = edges.groupBy(F.col("src").alias("_from")).agg(F.sum("w").alias("_W"))
+    links, links_path = _stored(
+        edges.join(out_weight, F.col("src") == F.col("_from")).select("src", "dst", (F.col("w") / F.col("_W")).alias("p")), "links"
     )
-    vertices = (
-        edges.select(F.col("src").alias("number")).unionByName(edges.select(F.col("dst").alias("number"))).distinct()
+    vertices = edges.select(F.col("src").alias("number")).union(edges.select("dst")).distinct()
+    first = vertices.join(out_weight, F.col("number") == F.col("_from"), "left").select(
+        "number", F.col("_from").isNotNull().alias("has_out")
     )
-    with_out = vertices.join(out_weight.select(F.col("src").alias("number"), F.lit(True).alias("has_out")), "number", "left")
-    vertices = _checkpointed(with_out.select("number", F.coalesce("has_out", F.lit(False)).alias("has_out")))
-    stats = vertices.agg(F.count(F.lit(1)), F.count_if(~F.col("has_out"))).first()
-    n = stats[0]
-    if n == 0:
-        return spark.createDataFrame([], "number string, score double")
-    dangling = stats[1] / n
-    rounds = _Rounds(vertices.select("number", "has_out", F.lit(1.0 / n).alias("score")))
+    scores, path = _stored(first, "scores")
+    n, n_dangling = scores.agg(F.count(F.lit(1)), F.count_if(~F.col("has_out"))).first()
+    scores = scores.withColumn("score", F.lit(1.0) / F.lit(float(max(n, 1))))
+    dangling, change = n_dangling / max(n, 1), float(n > 0)
     for _ in range(max_rounds):
-        scores = rounds.current
+        if change * n < tol:
+            break
         moved = (
             links.join(scores.select(F.col("number").alias("src"), "score"), "src")
             .groupBy(F.col("dst").alias("number"))
@@ -144,15 +126,18 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_r
             (F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("score"),
             F.col("score").alias("_old"),
         )
-        new = rounds.advance(new)
-        change, dangling = new.agg(
+        scores, new_path = _stored(new, "scores")
+        change, dangling = scores.agg(
             F.max(F.abs(F.col("score") - F.col("_old"))),
             F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("score"))), F.lit(0.0)),
         ).first()
-        rounds.replace(new.select("number", "has_out", "score"))
-        if change < tol:
-            break
-    return rounds.current.select("number", "score")
+        scores = scores.drop("_old")
+        remove_own_path(spark, path)
+        path = new_path
+    else:
+        raise RuntimeError(f"scores still moved after {max_rounds} rounds")
+    remove_own_path(spark, links_path)
+    return scores.select("number", "score")
 
 
 def caller_rank(messages: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:

@@ -1,8 +1,11 @@
+import random
 from collections import defaultdict
 
 import numpy as np
 
+from callscope.operators import graph
 from callscope.operators.graph import call_edges, connected_components, page_rank
+from callscope.sources.fs import path_exists
 from callscope.sources.tables import read_messages
 from tests.conftest import tables
 
@@ -79,9 +82,15 @@ def test_rank_with_dangling_and_self_loop(spark):
     assert max(abs(got[v] - want[v]) for v in want) < 1e-9
 
 
-def test_components_of_a_long_chain_need_few_rounds(spark):
-    # A made-up chain 000 - 001 - ... - 199: plain label propagation would need 199 rounds.
-    names = [f"{i:03d}" for i in range(200)]
+def test_components_of_a_long_chain_need_few_rounds(spark, monkeypatch):
+    # A made-up chain of 2,000 numbers in random order: plain label propagation would need hundreds of rounds.
+    names = [f"{i:04d}" for i in range(2000)]
+    random.Random(5).shuffle(names)
+    stored = []
+    keep = graph._stored
+    monkeypatch.setattr(graph, "_stored", lambda df, name: stored.append(keep(df, name)) or stored[-1])
     edges = spark.createDataFrame(list(zip(names[1:], names[:-1])), "src string, dst string")
-    got = {r["number"]: r["component"] for r in connected_components(edges, max_rounds=30).collect()}
-    assert got == {n: "000" for n in names}
+    got = {r["number"]: r["component"] for r in connected_components(edges).collect()}
+    assert got == {n: "0000" for n in names}
+    assert len(stored) < 20
+    assert [path_exists(spark, path) for _, path in stored].count(True) == 1
