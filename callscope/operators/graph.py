@@ -53,9 +53,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     changes; only the last round's table is left in the checkpoint folder.
     """
     spark = edges.sparkSession
-    pairs = edges.select("src", "dst").where("src <> dst")
-    undirected, edges_path = _stored(pairs.union(pairs.select("dst", "src")).distinct(), "edges")
-    vertices = edges.select(F.col("src").alias("number")).union(edges.select("dst")).where("number IS NOT NULL").distinct()
+    pairs = edges.select("src", "dst").where("src IS NOT NULL AND dst IS NOT NULL")
+    both_ways = pairs.select(F.explode(F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst")))).alias("e"))
+    undirected, edges_path = _stored(both_ways.select("e.*").distinct(), "edges")
+    vertices = undirected.select(F.col("src").alias("number")).distinct()
     labels, path = _stored(vertices.select("number", F.col("number").alias("component")), "labels")
     moved = True
     while moved:
