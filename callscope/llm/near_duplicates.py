@@ -54,7 +54,7 @@ def sketch(shingles: np.ndarray, bins: int = BANDS * ROWS) -> np.ndarray:
         if out.max() >> np.uint64(32) < bins:
             return out
     for i in np.flatnonzero(out >> np.uint64(32) >= bins):  # the rounds in which bin i gets every shingle
-        low = mixed(shingles + np.uint64(bins + i) * ODD[0]) & np.uint64(0xFFFFFFFF)
+        low = mixed(shingles + np.array([bins + i], np.uint64) * ODD[0]) & np.uint64(0xFFFFFFFF)
         out[i] = (np.uint64(bins + i) << np.uint64(32)) | low.min()
     return out
 
