@@ -65,10 +65,14 @@ def approx_call_quantiles(messages: DataFrame, as_of=DEFAULT_AS_OF, levels=QUANT
 
 
 def approx_called_fanout(messages: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Exact calls and estimated distinct called numbers per caller in the "90" period."""
+    """Calls and distinct called numbers per caller in the "90" period.
+
+    Both are exact: repeated pairs are combined before the shuffle, so most
+    callers cost less than a sketch would, and small counts are never off.
+    """
     return period_calls(messages, as_of, 3).groupBy("aNumber").agg(
         F.count(F.lit(1)).alias("calls"),
-        F.coalesce(distinct_estimate("bNumber"), F.lit(0)).cast("bigint").alias("called"),
+        F.count_distinct("bNumber").alias("called"),
     )
 
 

@@ -14,12 +14,13 @@ from __future__ import annotations
 
 import argparse
 import datetime as dt
+import uuid
 
 from pyspark.sql import SparkSession
 
 from callscope.operators.activity import caller_activity_report
 from callscope.sources.export_csv import read_export_csv
-from callscope.sources.fs import path_exists, remove_own_path
+from callscope.sources.fs import move_new_path, path_exists, remove_own_path
 from callscope.sources.sinks import report_output_path, write_single_csv
 
 
@@ -30,20 +31,22 @@ class OutputExistsError(FileExistsError):
 def run_report(spark: SparkSession, input_path: str, output_folder: str, as_of=None) -> str:
     """Run the report job and return the output path.
 
-    The strict check runs inside the same scan that feeds the aggregation,
-    so it costs no extra pass; if it fails, the folder this run created for
-    the output is removed again, so a failed run leaves nothing behind.
+    The strict check runs inside the same scan that feeds the aggregation, so
+    it costs no extra pass.  The report is written to a new folder beside the
+    output path and moved there when complete.  The move fails if another run
+    has put a report there meanwhile; only this run's own folder is removed.
     """
     as_of = as_of or dt.datetime.now(dt.timezone.utc).date()
     out = report_output_path(input_path, output_folder)
     if path_exists(spark, out):
         raise OutputExistsError(f"output path already exists: {out}")
     report = caller_activity_report(read_export_csv(spark, input_path, strict=True), as_of)
+    own = f"{out}.{uuid.uuid4().hex}"
     try:
-        write_single_csv(report, out, sort_by=["aNumber"])
-    except Exception:
-        remove_own_path(spark, out)
-        raise
+        write_single_csv(report, own, sort_by=["aNumber"])
+        move_new_path(spark, own, out)
+    finally:
+        remove_own_path(spark, own)
     return out
 
 

@@ -22,3 +22,12 @@ def remove_own_path(spark: SparkSession, path: str) -> None:
     fs, hpath = _fs(spark, path)
     if fs.exists(hpath):
         fs.delete(hpath, True)
+
+
+def move_new_path(spark: SparkSession, source: str, target: str) -> None:
+    """Rename ``source`` to ``target``; fails if ``target`` exists."""
+    jvm, gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
+    no_options = gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
+    fs, hpath = _fs(spark, source)
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    context.rename(fs.makeQualified(hpath), fs.makeQualified(jvm.org.apache.hadoop.fs.Path(target)), no_options)

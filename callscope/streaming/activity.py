@@ -19,7 +19,7 @@ from callscope.functions.calls import is_call
 from callscope.functions.periods import DEFAULT_AS_OF, REPORT_PERIODS, boundary, in_period
 from callscope.schema import MESSAGE_SCHEMA, REPORT_COLUMNS
 from callscope.session import ensure_utc
-from callscope.streaming.tables import bucket_of, prepare_streaming, start_with_partitions, table_exists, upsert_partitions
+from callscope.streaming.tables import ANY_AGE, bucket_of, prepare_streaming, start_with_partitions, table_exists, upsert_partitions
 
 BUCKETS = 64
 _STATE_DDL = "aNumber STRING, n30 BIGINT, n60 BIGINT, n90 BIGINT, bucket INT"
@@ -27,7 +27,7 @@ _STATE_DDL = "aNumber STRING, n30 BIGINT, n60 BIGINT, n90 BIGINT, bucket INT"
 
 def message_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Arriving message files (Parquet, the 19 message columns) as a stream."""
-    reader = spark.readStream.schema(MESSAGE_SCHEMA)
+    reader = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source_dir)

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from callscope.operators.quality import audit_status
 from callscope.schema import LINE_SCHEMA, MANIFEST_SCHEMA, MESSAGE_SCHEMA
 from callscope.session import ensure_utc
-from callscope.streaming.tables import bucket_of, prepare_streaming, start_with_partitions, table_exists, upsert_partitions
+from callscope.streaming.tables import ANY_AGE, bucket_of, prepare_streaming, start_with_partitions, table_exists, upsert_partitions
 
 BUCKETS = 32
 PARTS_DDL = "file_name STRING, kind STRING, delivered_at TIMESTAMP, n BIGINT, declared BIGINT, bucket INT"
@@ -26,7 +26,7 @@ AUDIT_DDL = "file_name STRING, received_rows BIGINT, deliveries BIGINT, declared
 
 
 def _stream(spark, schema, path, max_files):
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_AGE)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(path)

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from callscope.operators.records import parsed_lines
 from callscope.schema import LINE_SCHEMA
 from callscope.session import ensure_utc
-from callscope.streaming.tables import prepare_streaming, start_with_partitions, table_exists
+from callscope.streaming.tables import ANY_AGE, prepare_streaming, start_with_partitions, table_exists
 
 TYPED_DDL = "line_id BIGINT, date DATE, dateTime TIMESTAMP, component STRING, abonentA BIGINT, abonentB BIGINT, file_name STRING"
 QUARANTINE_DDL = "line_id BIGINT, line_no INT, line STRING, file_name STRING"
@@ -25,7 +25,7 @@ QUARANTINE_DDL = "line_id BIGINT, line_no INT, line STRING, file_name STRING"
 
 def line_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Arriving line files (Parquet: ``line_id, file_name, line_no, line``) as a stream."""
-    reader = spark.readStream.schema(LINE_SCHEMA)
+    reader = spark.readStream.schema(LINE_SCHEMA).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source_dir)

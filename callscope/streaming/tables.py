@@ -10,6 +10,10 @@ from callscope.sources.fs import path_exists, remove_own_path
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# Files are taken however old their modification time is: restored or copied
+# exports keep their times, and Spark skips files a week older than the newest.
+ANY_AGE = "36500d"
+
 
 def prepare_streaming(spark: SparkSession) -> None:
     """Session settings for the streaming jobs.

@@ -6,6 +6,7 @@ import pytest
 from callscope.functions.periods import DEFAULT_AS_OF
 from callscope.operators.activity import caller_activity_joined, caller_activity_report, stage_counts
 from callscope.operators.filters import recent_records
+from callscope.plans import report_job
 from callscope.plans.report_job import OutputExistsError, run_report
 from callscope.sources.export_csv import read_export_csv
 from tests.golden import GOLDEN_LINES, GOLDEN_REPORT, write_lines
@@ -87,6 +88,22 @@ def test_failed_job_writes_nothing(spark, scratch):
     assert not os.path.exists(os.path.join(out_folder, "bad_done.csv"))
 
 
+def test_report_of_another_run_is_kept(spark, scratch, monkeypatch):
+    path = write_lines(scratch, "export.csv", GOLDEN_LINES)
+    write = report_job.write_single_csv
+
+    def write_late(df, target, **options):
+        os.makedirs(os.path.join(scratch, "out", "export_done.csv"))
+        open(os.path.join(scratch, "out", "export_done.csv", "other"), "w").close()
+        write(df, target, **options)
+
+    monkeypatch.setattr(report_job, "write_single_csv", write_late)
+    with pytest.raises(Exception, match="exist"):
+        run_report(spark, path, os.path.join(scratch, "out"), DEFAULT_AS_OF)
+    assert os.listdir(os.path.join(scratch, "out")) == ["export_done.csv"]
+    assert os.listdir(os.path.join(scratch, "out", "export_done.csv")) == ["other"]
+
+
 def test_empty_date_on_call_row_falls_in_no_period(spark, scratch):
     lines = [GOLDEN_LINES[5].replace('"2024-04-01"', '""')]
     report = _report_dict(caller_activity_report(read_export_csv(spark, write_lines(scratch, "e.csv", lines)), DEFAULT_AS_OF))
