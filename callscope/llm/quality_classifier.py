@@ -136,7 +136,7 @@ def train_quality_model(
     sample = docs.select(doc_id, text, lang, source).join(
         F.broadcast(chosen.select(F.col("_id"), "_label").distinct()), F.col(doc_id) == F.col("_id")
     )
-    rows = with_views(sample, text, lang, source).where("_words > 0").select("_id", "_label", "_text", "_page").toPandas()
+    rows = with_views(sample, text, lang, source).where("_words > 0").select("_id", "_label", "_text", "_page").toArrow().to_pandas()
     rows = rows.sort_values("_id", key=lambda i: i * 0x9E3779B1 % 2**31, ignore_index=True)
     taught, pool = rows[rows["_label"].notna()], rows[rows["_label"].isna()]
     y = taught["_label"].to_numpy(float)
