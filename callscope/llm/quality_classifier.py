@@ -178,10 +178,11 @@ def score_documents(
     by_text, by_page, constant = map(float, model.combined)
     total = F.col("_text_logit") * by_text + F.col("_page_logit") * by_page + constant
     spoken = F.col("_words") > 0
-    return viewed.select(
-        *plain.columns,
+    scores = F.struct(
         sigmoid(F.col("_text_logit")).alias("text_score"),
         sigmoid(F.col("_page_logit")).alias("page_score"),
         F.when(spoken, sigmoid(total)).otherwise(0.0).alias("quality_score"),
         (spoken & (sigmoid(total) >= keep_from)).alias("kept"),
     )
+    # Inlined, so that a filter on the scores doesn't compute the features a second time.
+    return viewed.select(*plain.columns, F.inline(F.array(scores)))
