@@ -1,12 +1,9 @@
 """The caller activity report kept current while export files arrive.
 
-Per caller, the three nested-period call counts are a streaming aggregation
-held in the state store; each micro-batch emits only the callers whose
-counts changed (update mode), and ``foreachBatch`` writes their complete new
-values into the report table, which is bucketed by caller so only the
-touched buckets are rewritten.  The file source's log, the state store and
-the value-replacing write make the result exactly-once: a restart resumes
-after the last completed batch and a file already read is not read again.
+Each micro-batch stores the call counts that its files add per caller, in a
+folder of its own; reading the table sums them up.  A file that arrives again,
+under its old path or a new one, is not counted twice, and a batch that is
+replayed after a crash replaces only what it wrote itself.
 """
 
 from __future__ import annotations
@@ -17,20 +14,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from callscope.functions.calls import is_call
 from callscope.functions.periods import DEFAULT_AS_OF, REPORT_PERIODS, boundary, in_period
-from callscope.schema import MESSAGE_SCHEMA, REPORT_COLUMNS
+from callscope.schema import MESSAGE_SCHEMA
 from callscope.session import ensure_utc
-from callscope.streaming.tables import ANY_AGE, bucket_of, prepare_streaming, start_with_partitions, table_exists, upsert_partitions
+from callscope.streaming.tables import add_batch, arriving, prepare_streaming, read_batches, rows_of_new_files
 
-BUCKETS = 64
-_STATE_DDL = "aNumber STRING, n30 BIGINT, n60 BIGINT, n90 BIGINT, bucket INT"
+# Columns that tell the contents of one message file from another's.
+MESSAGE_CONTENT = ["date_", "dateTime", "stid", "component", "aNumber", "bNumber"]
+_COUNTS_DDL = "aNumber STRING, n30 BIGINT, n60 BIGINT, n90 BIGINT"
 
 
-def message_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Arriving message files (Parquet, the 19 message columns) as a stream."""
-    reader = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFileAge", ANY_AGE)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("aNumber").agg(*[F.sum(n).alias(n) for n in ("n30", "n60", "n90")])
 
 
 def start_caller_activity_stream(
@@ -41,44 +35,30 @@ def start_caller_activity_stream(
     as_of=DEFAULT_AS_OF,
     max_files_per_trigger: int | None = None,
     available_now: bool = False,
-    state_partitions: int | None = None,
-    buckets: int = BUCKETS,
 ) -> StreamingQuery:
     """Start the query; ``available_now`` processes what is there and stops.
 
-    The report table is split into ``buckets`` partitions by caller hash; a
-    batch rewrites the buckets holding the callers it changed, so more
-    buckets mean smaller rewrites for batches that touch few callers.
+    ``table_path`` belongs to ``checkpoint_dir``: start both anew together.
     """
     ensure_utc(spark)
     prepare_streaming(spark)
     hi = boundary(as_of, 1)
-    call = is_call()
-    counts = (
-        message_stream(spark, source_dir, max_files_per_trigger)
-        .where(F.col("aNumber").isNotNull())
-        .groupBy("aNumber")
-        .agg(*[F.count_if(call & in_period("date_", boundary(as_of, k), hi)).alias(f"n{name}")
-               for name, k in REPORT_PERIODS.items()])
-    )
+    periods = [F.count_if(is_call() & in_period("date_", boundary(as_of, k), hi)).alias(f"n{name}")
+               for name, k in REPORT_PERIODS.items()]
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select("aNumber", "n30", "n60", "n90", bucket_of("aNumber", buckets).alias("bucket")).persist()
-        try:
-            upsert_partitions(spark, changed, table_path, ["aNumber"], ["bucket"], _STATE_DDL)
-        finally:
-            changed.unpersist()
+        fresh = rows_of_new_files(batch, batch_id, f"{table_path}/files", "export_file", MESSAGE_CONTENT)
+        counts = fresh.where(F.col("aNumber").isNotNull()).groupBy("aNumber").agg(*periods)
+        add_batch(counts, f"{table_path}/counts", batch_id, _COUNTS_DDL, _summed)
 
-    writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(write)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return start_with_partitions(spark, writer, state_partitions)
+    messages = arriving(spark, MESSAGE_SCHEMA, source_dir, max_files_per_trigger)
+    writer = messages.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(write)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 def read_caller_activity_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The maintained report in the report's columns (zero counts shown as NULL)."""
-    if not table_exists(spark, table_path):
-        return spark.createDataFrame([], ", ".join(f"{c} {'STRING' if c == 'aNumber' else 'BIGINT'}" for c in REPORT_COLUMNS))
-    t = spark.read.schema(_STATE_DDL).parquet(table_path)
+    t = _summed(read_batches(spark, f"{table_path}/counts", _COUNTS_DDL))
     return t.select(
         "aNumber",
         F.nullif("n30", F.lit(0)).alias("outgoing_calls_30"),

@@ -1,12 +1,9 @@
 """The export file audit kept current while manifest rows and file contents arrive.
 
-Manifest rows, message files and line files are three streams, unioned into
-one stream of per-file parts so that one query (one writer) maintains the
-tables.  A streaming aggregation keeps, per file, the received row counts
-of each kind and, per delivery time, the largest declared line count.  Each
-micro-batch upserts the changed parts, then recomputes the audit rows of
-the touched files into the audit table; both tables are bucketed by file
-name and only touched buckets are rewritten.
+Manifest rows, message files and line files are three streams, unioned into one
+so that a single query maintains the table.  Each micro-batch stores, per file
+and kind, the rows it received and, per delivery time, the largest declared line
+count, in a folder of its own; reading the table sums them up and judges each file.
 """
 
 from __future__ import annotations
@@ -18,31 +15,26 @@ from pyspark.sql.streaming import StreamingQuery
 from callscope.operators.quality import audit_status
 from callscope.schema import LINE_SCHEMA, MANIFEST_SCHEMA, MESSAGE_SCHEMA
 from callscope.session import ensure_utc
-from callscope.streaming.tables import ANY_AGE, bucket_of, prepare_streaming, start_with_partitions, table_exists, upsert_partitions
+from callscope.streaming.activity import MESSAGE_CONTENT
+from callscope.streaming.tables import add_batch, arriving, prepare_streaming, read_batches, rows_of_new_files
 
-BUCKETS = 32
-PARTS_DDL = "file_name STRING, kind STRING, delivered_at TIMESTAMP, n BIGINT, declared BIGINT, bucket INT"
-AUDIT_DDL = "file_name STRING, received_rows BIGINT, deliveries BIGINT, declared_lines BIGINT, status STRING, bucket INT"
+PARTS_DDL = "file_name STRING, kind STRING, delivered_at TIMESTAMP, n BIGINT, declared BIGINT"
 
 
-def _stream(spark, schema, path, max_files):
-    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_AGE)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(path)
+def _summed(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("file_name", "kind", "delivered_at").agg(F.sum("n").alias("n"), F.max("declared").alias("declared"))
 
 
 def audit_from_parts(parts: DataFrame) -> DataFrame:
-    """Audit rows (with bucket) from per-file parts."""
+    """Audit rows from per-file parts."""
     is_listing = F.col("kind") == "manifest"
-    return parts.groupBy("file_name", "bucket").agg(
+    return parts.groupBy("file_name").agg(
         F.coalesce(F.sum(F.when(~is_listing, F.col("n"))), F.lit(0)).cast("bigint").alias("received_rows"),
         F.count_if(is_listing).alias("deliveries"),
         F.max(F.when(is_listing, F.struct("delivered_at", "declared"))).getField("declared").alias("declared_lines"),
     ).select(
         "file_name", "received_rows", "deliveries", "declared_lines",
         audit_status(F.col("received_rows"), F.col("deliveries"), F.col("declared_lines")).alias("status"),
-        "bucket",
     )
 
 
@@ -55,53 +47,39 @@ def start_file_audit_stream(
     table_path: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = False,
-    state_partitions: int | None = None,
-    buckets: int = BUCKETS,
 ) -> StreamingQuery:
-    """Start the query; tables ``parts`` and ``audit`` live under ``table_path``."""
+    """Start the query; ``table_path`` belongs to ``checkpoint_dir``: start both anew together."""
     ensure_utc(spark)
     prepare_streaming(spark)
-    parts_path, audit_path = f"{table_path}/parts", f"{table_path}/audit"
-    none_ts, none_n = F.lit(None).cast("timestamp"), F.lit(None).cast("bigint")
-    parts = (
-        _stream(spark, MESSAGE_SCHEMA, messages_dir, max_files_per_trigger)
-        .select(F.col("export_file").alias("file_name"), F.lit("messages").alias("kind"), none_ts.alias("delivered_at"), none_n.alias("declared_lines"))
-        .unionByName(
-            _stream(spark, LINE_SCHEMA, lines_dir, max_files_per_trigger)
-            .select("file_name", F.lit("lines").alias("kind"), none_ts.alias("delivered_at"), none_n.alias("declared_lines"))
-        )
-        .unionByName(
-            _stream(spark, MANIFEST_SCHEMA, manifest_dir, max_files_per_trigger)
-            .select("file_name", F.lit("manifest").alias("kind"), "delivered_at", "declared_lines")
+
+    def rows(schema, folder: str, kind: str, name: str, content: list[str]) -> DataFrame:
+        listed = kind == "manifest"
+        return arriving(spark, schema, folder, max_files_per_trigger).select(
+            F.col(name).alias("file_name"),
+            F.lit(kind).alias("kind"),
+            (F.col("delivered_at") if listed else F.lit(None).cast("timestamp")).alias("delivered_at"),
+            (F.col("declared_lines") if listed else F.lit(None).cast("bigint")).alias("declared_lines"),
+            F.xxhash64(*content).alias("content"),
+            "_path",
         )
-        .groupBy("file_name", "kind", "delivered_at")
-        .agg(F.count(F.lit(1)).alias("n"), F.max("declared_lines").alias("declared"))
+
+    arrived = (
+        rows(MESSAGE_SCHEMA, messages_dir, "messages", "export_file", MESSAGE_CONTENT)
+        .unionByName(rows(LINE_SCHEMA, lines_dir, "lines", "file_name", ["line_no", "line"]))
+        .unionByName(rows(MANIFEST_SCHEMA, manifest_dir, "manifest", "file_name", ["delivered_at", "declared_lines"]))
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.withColumn("bucket", bucket_of("file_name", buckets)).persist()
-        try:
-            upsert_partitions(spark, changed, parts_path, ["file_name", "kind", "delivered_at"], ["bucket"], PARTS_DDL)
-            files = changed.select("file_name").distinct()
-            touched_buckets = [r[0] for r in changed.select("bucket").distinct().collect()]
-            touched = (
-                spark.read.schema(PARTS_DDL).parquet(parts_path)
-                .where(F.col("bucket").isin(touched_buckets))
-                .join(files, "file_name", "left_semi")
-            )
-            upsert_partitions(spark, audit_from_parts(touched), audit_path, ["file_name"], ["bucket"], AUDIT_DDL)
-        finally:
-            changed.unpersist()
-
-    writer = parts.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(write)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return start_with_partitions(spark, writer, state_partitions)
+        fresh = rows_of_new_files(batch, batch_id, f"{table_path}/files", "file_name", ["kind", "content"])
+        parts = fresh.groupBy("file_name", "kind", "delivered_at").agg(
+            F.count(F.lit(1)).alias("n"), F.max("declared_lines").alias("declared")
+        )
+        add_batch(parts, f"{table_path}/parts", batch_id, PARTS_DDL, _summed)
+
+    writer = arrived.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(write)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 def read_file_audit_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The maintained audit: ``file_name, received_rows, deliveries, declared_lines, status``."""
-    path = f"{table_path}/audit"
-    cols = ["file_name", "received_rows", "deliveries", "declared_lines", "status"]
-    if not table_exists(spark, path):
-        return spark.createDataFrame([], AUDIT_DDL).select(*cols)
-    return spark.read.schema(AUDIT_DDL).parquet(path).select(*cols)
+    return audit_from_parts(_summed(read_batches(spark, f"{table_path}/parts", PARTS_DDL)))

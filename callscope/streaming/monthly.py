@@ -1,18 +1,10 @@
 """Running per-month message, call and caller totals over arriving export files.
 
-Two streaming queries share the source folder and write separate small
-tables, joined on read:
-
-* totals: messages and calls per month, a streaming aggregation whose state
-  is one row per month;
-* callers: distinct calling numbers among each month's calls -- streaming
-  deduplication on (month, caller) feeding a count per month, so the state
-  holds only the pairs' keys and each batch writes a few month rows.
-
-Late rows for an old month simply update that month; no month is closed.
-Both sinks replace month rows with complete values, so replays are
-idempotent, and each query's checkpoint makes restarts resume after the
-last completed batch.
+Each micro-batch stores its messages and calls per month and calling number, in
+a folder of its own; messages that start no call, or have no caller, are counted
+under a NULL caller.  Reading the table sums them up and counts the callers.  A
+busy number is one row per month before any shuffle.  Late rows for an old month
+update that month; no month is closed.
 """
 
 from __future__ import annotations
@@ -22,23 +14,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from callscope.functions.calls import is_call
+from callscope.schema import MESSAGE_SCHEMA
 from callscope.session import ensure_utc
-from callscope.streaming.activity import message_stream
-from callscope.streaming.tables import prepare_streaming, start_with_partitions, table_exists, upsert_partitions
+from callscope.streaming.activity import MESSAGE_CONTENT
+from callscope.streaming.tables import add_batch, arriving, prepare_streaming, read_batches, rows_of_new_files
 
-_TOTALS_DDL = "messages BIGINT, calls BIGINT, month DATE"
-_CALLERS_DDL = "callers BIGINT, month DATE"
+_DDL = "month DATE, caller STRING, messages BIGINT, calls BIGINT"
 
 
-def _upserting(spark: SparkSession, path: str, ddl: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.persist()
-        try:
-            upsert_partitions(spark, changed, path, ["month"], ["month"], ddl)
-        finally:
-            changed.unpersist()
-
-    return write
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("month", "caller").agg(F.sum("messages").alias("messages"), F.sum("calls").alias("calls"))
 
 
 def start_monthly_call_series_stream(
@@ -48,43 +33,27 @@ def start_monthly_call_series_stream(
     table_path: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = False,
-    state_partitions: int | None = None,
-) -> tuple[StreamingQuery, StreamingQuery]:
-    """Start both queries (totals, callers); tables ``totals`` and ``callers`` live under ``table_path``."""
+) -> StreamingQuery:
+    """Start the query; ``table_path`` belongs to ``checkpoint_dir``: start both anew together."""
     ensure_utc(spark)
     prepare_streaming(spark)
-    dated = message_stream(spark, source_dir, max_files_per_trigger).where(F.col("date_").isNotNull())
-    month = F.trunc("date_", "month").alias("month")
-    totals = dated.groupBy(month).agg(F.count(F.lit(1)).alias("messages"), F.count_if(is_call()).alias("calls"))
-    callers = (
-        dated.where(is_call() & F.col("aNumber").isNotNull())
-        .select(month, "aNumber")
-        .dropDuplicates(["month", "aNumber"])
-        .groupBy("month")
-        .agg(F.count(F.lit(1)).alias("callers"))
-    )
-    queries = []
-    for name, agg, ddl in (("totals", totals, _TOTALS_DDL), ("callers", callers, _CALLERS_DDL)):
-        writer = (
-            agg.writeStream.outputMode("update")
-            .option("checkpointLocation", f"{checkpoint_dir}/{name}")
-            .foreachBatch(_upserting(spark, f"{table_path}/{name}", ddl))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        fresh = rows_of_new_files(batch, batch_id, f"{table_path}/files", "export_file", MESSAGE_CONTENT)
+        counts = (
+            fresh.where(F.col("date_").isNotNull())
+            .groupBy(F.trunc("date_", "month").alias("month"), F.when(is_call(), F.col("aNumber")).alias("caller"))
+            .agg(F.count(F.lit(1)).alias("messages"), F.count_if(is_call()).alias("calls"))
         )
-        writer = writer.trigger(availableNow=True) if available_now else writer
-        queries.append(start_with_partitions(spark, writer, state_partitions))
-    return queries[0], queries[1]
+        add_batch(counts, f"{table_path}/counts", batch_id, _DDL, _summed)
+
+    messages = arriving(spark, MESSAGE_SCHEMA, source_dir, max_files_per_trigger)
+    writer = messages.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(write)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 def read_monthly_call_series_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The maintained monthly totals: ``month, messages, calls, callers``."""
-    totals_path, callers_path = f"{table_path}/totals", f"{table_path}/callers"
-    if not table_exists(spark, totals_path):
-        return spark.createDataFrame([], "month DATE, messages BIGINT, calls BIGINT, callers BIGINT")
-    totals = spark.read.schema(_TOTALS_DDL).parquet(totals_path)
-    if table_exists(spark, callers_path):
-        callers = spark.read.schema(_CALLERS_DDL).parquet(callers_path)
-    else:
-        callers = spark.createDataFrame([], _CALLERS_DDL)
-    return totals.join(callers, "month", "left").select(
-        "month", "messages", "calls", F.coalesce("callers", F.lit(0)).cast("bigint").alias("callers")
+    return _summed(read_batches(spark, f"{table_path}/counts", _DDL)).groupBy("month").agg(
+        F.sum("messages").alias("messages"), F.sum("calls").alias("calls"), F.count("caller").alias("callers")
     )

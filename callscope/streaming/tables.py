@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callscope.session import checkpoint_root, scratch_path
-from callscope.sources.fs import path_exists, remove_own_path
+from callscope.session import checkpoint_root
+from callscope.sources.fs import path_exists
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -14,6 +16,12 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 # exports keep their times, and Spark skips files a week older than the newest.
 ANY_AGE = "36500d"
 
+# Every so many batches a result table gets a batch folder with the sums so far,
+# so that a reader never has more than this number of folders to combine.
+SUM_EVERY = 50
+
+FILES_DDL = "name STRING, rows BIGINT, total BIGINT, mix BIGINT, path STRING, batch_id BIGINT"
+
 
 def prepare_streaming(spark: SparkSession) -> None:
     """Session settings for the streaming jobs.
@@ -48,85 +56,11 @@ def start_with_partitions(spark: SparkSession, writer, state_partitions: int | N
         spark.conf.set(key, previous)
 
 
-def bucket_of(key: Column | str, buckets: int) -> Column:
-    """A stable bucket number in ``[0, buckets)`` for a key column."""
-    col = F.col(key) if isinstance(key, str) else key
-    return F.pmod(F.xxhash64(col), F.lit(buckets)).cast("int")
-
-
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether a table folder exists at ``path``."""
     return path_exists(spark, path)
 
 
-def overwrite_from_copy(spark: SparkSession, merged: DataFrame, path: str, partition_cols: list[str]) -> None:
-    """Overwrite the partitions of ``merged`` at ``path`` when ``merged`` reads from ``path`` itself.
-
-    ``merged`` is first written to a new folder below the shared checkpoint
-    folder and read back, so the overwrite never reads the files it is
-    replacing; that folder, made by this call, is removed afterwards.
-    """
-    staging = scratch_path(spark, "merge")
-    merged.write.parquet(staging)
-    try:
-        copy = spark.read.schema(merged.schema).parquet(staging)
-        (
-            copy.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*partition_cols)
-            .parquet(path)
-        )
-    finally:
-        remove_own_path(spark, staging)
-
-
-def upsert_partitions(
-    spark: SparkSession,
-    changed: DataFrame,
-    path: str,
-    keys: list[str],
-    partition_cols: list[str],
-    schema_ddl: str,
-) -> None:
-    """Replace rows of ``changed`` by key in a partitioned Parquet table, rewriting only touched partitions.
-
-    ``changed`` holds complete new values (not increments) and the partition
-    columns, so applying the same ``changed`` twice gives the same table.
-    The touched partitions are read, the changed keys replaced, the result
-    staged in the checkpoint folder and written back with dynamic partition
-    overwrite; untouched partitions are not read or written.
-    """
-    touched = [tuple(r) for r in changed.select(*partition_cols).distinct().collect()]
-    if not touched:
-        return
-    merged = changed
-    if table_exists(spark, path):
-        cond = None
-        for values in touched:
-            one = None
-            for c, v in zip(partition_cols, values):
-                term = F.col(c).isNull() if v is None else (F.col(c) == F.lit(v))
-                one = term if one is None else (one & term)
-            cond = one if cond is None else (cond | one)
-        existing = spark.read.schema(schema_ddl).parquet(path).where(cond)
-        # Keys are matched NULL-safely: a NULL key is a key like any other.
-        new_keys = changed.select(*[F.col(k).alias(f"_new_{k}") for k in keys])
-        match = None
-        for k in keys:
-            term = F.col(k).eqNullSafe(F.col(f"_new_{k}"))
-            match = term if match is None else (match & term)
-        kept = existing.join(new_keys, match, "left_anti")
-        merged = kept.unionByName(changed.select(*existing.columns))
-        overwrite_from_copy(spark, merged, path, partition_cols)
-        return
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_cols)
-        .parquet(path)
-    )
-
-
 def overwrite_batch(df: DataFrame, path: str, batch_id: int, extra_partitions: list[str] | None = None) -> None:
     """Write one micro-batch's rows under ``batch_id=<id>``, replacing what an earlier attempt wrote."""
     cols = ["batch_id"] + (extra_partitions or [])
@@ -137,3 +71,64 @@ def overwrite_batch(df: DataFrame, path: str, batch_id: int, extra_partitions: l
         .partitionBy(*cols)
         .parquet(path)
     )
+
+
+def arriving(spark: SparkSession, schema, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Parquet files arriving in ``folder`` as a stream, with the file's path as ``_path``."""
+    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_AGE)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(folder).select("*", F.col("_metadata.file_path").alias("_path"))
+
+
+def rows_of_new_files(batch: DataFrame, batch_id: int, files_path: str, name: str, content: list[str]) -> DataFrame:
+    """The rows of ``batch`` without those of export files that were taken before under another path.
+
+    A file is known by its ``name`` column, its row count and two sums over the
+    hashes of its ``content`` columns, so the parts of an export file that was
+    written in several pieces all count, and a copy of one doesn't.  What each
+    batch took is kept at ``files_path``; only earlier batches are looked up,
+    so a replayed batch takes the same files again.
+    """
+    spark = batch.sparkSession
+    value = F.xxhash64(*content, *[F.col(c).isNull() for c in content])
+    known = ["name", "rows", "total", "mix"]
+    arrived = (
+        batch.groupBy(F.col(name).alias("name"), "_path")
+        .agg(F.count(F.lit(1)).alias("rows"), F.sum(F.shiftright(value, 32)).alias("total"), F.bit_xor(value).alias("mix"))
+        .groupBy(*known)
+        .agg(F.min("_path").alias("path"))
+    )
+    if path_exists(spark, files_path):
+        earlier = spark.read.schema(FILES_DDL).parquet(files_path).where(F.col("batch_id") < batch_id).alias("e")
+        same = [F.col(f"a.{c}").eqNullSafe(F.col(f"e.{c}")) for c in known]
+        arrived = arrived.alias("a").join(earlier, same, "left_anti")
+    overwrite_batch(arrived, files_path, batch_id)
+    if not path_exists(spark, files_path):
+        return batch.limit(0)
+    taken = spark.read.schema(FILES_DDL).parquet(files_path).where(F.col("batch_id") == batch_id)
+    taken = taken.select(F.col("name").alias("_name"), F.col("path").alias("_taken"))
+    return batch.join(taken, F.col(name).eqNullSafe(F.col("_name")) & (F.col("_path") == F.col("_taken")), "left_semi")
+
+
+def read_batches(spark: SparkSession, path: str, ddl: str, before: int | None = None) -> DataFrame:
+    """Rows at ``path`` that together make up the table: the last stored sums and all later batches."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], ddl)
+    stored = spark.read.schema(f"{ddl}, batch_id BIGINT").parquet(path)
+    if before is not None:
+        stored = stored.where(F.col("batch_id") < before)
+    summed = stored.where(F.col("batch_id") % SUM_EVERY == 0).agg(F.max("batch_id")).first()[0]
+    return stored.where(F.col("batch_id") >= (summed or 0)).drop("batch_id")
+
+
+def add_batch(part: DataFrame, path: str, batch_id: int, ddl: str, combine: Callable[[DataFrame], DataFrame]) -> None:
+    """Store what one micro-batch adds to the table at ``path``; ``combine`` sums up rows of equal keys.
+
+    A batch writes only its own folder and reads only earlier ones.  A job that
+    dies while writing therefore loses nothing: the replayed batch writes its
+    folder again.
+    """
+    if batch_id % SUM_EVERY == 0:
+        part = combine(read_batches(part.sparkSession, path, ddl, before=batch_id).unionByName(part))
+    overwrite_batch(part, path, batch_id)

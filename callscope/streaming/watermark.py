@@ -20,8 +20,16 @@ from pyspark.sql.streaming import StreamingQuery
 from callscope.functions.calls import is_call
 from callscope.functions.lines import file_date
 from callscope.session import ensure_utc
-from callscope.streaming.activity import message_stream
-from callscope.streaming.tables import overwrite_batch, prepare_streaming, start_with_partitions, table_exists
+from callscope.schema import MESSAGE_SCHEMA
+from callscope.streaming.activity import MESSAGE_CONTENT
+from callscope.streaming.tables import (
+    arriving,
+    overwrite_batch,
+    prepare_streaming,
+    rows_of_new_files,
+    start_with_partitions,
+    table_exists,
+)
 
 LEDGER_DDL = "max_event TIMESTAMP, batch_id BIGINT"
 COUNTS_DDL = "aNumber STRING, day DATE, calls BIGINT, batch_id BIGINT"
@@ -45,8 +53,9 @@ def start_daily_caller_calls_watermarked(
     lateness = F.expr(f"INTERVAL {int(lateness_hours)} HOURS")
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        fresh = rows_of_new_files(batch, batch_id, f"{table_path}/files", "export_file", MESSAGE_CONTENT)
         calls = (
-            batch.where(F.col("aNumber").isNotNull() & F.col("dateTime").isNotNull() & is_call())
+            fresh.where(F.col("aNumber").isNotNull() & F.col("dateTime").isNotNull() & is_call())
             .select("aNumber", "dateTime", "export_file", file_date("export_file").alias("fdate"))
             .persist()
         )
@@ -82,7 +91,7 @@ def start_daily_caller_calls_watermarked(
         finally:
             calls.unpersist()
 
-    stream = message_stream(spark, source_dir, max_files_per_trigger)
+    stream = arriving(spark, MESSAGE_SCHEMA, source_dir, max_files_per_trigger)
     writer = stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return start_with_partitions(spark, writer, state_partitions)

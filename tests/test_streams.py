@@ -1,5 +1,6 @@
 import datetime as dt
 import os
+import shutil
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from callscope.operators.records import split_parsed
 from callscope.operators.traffic import monthly_call_series
 from callscope.sources.tables import read_lines, read_manifest, read_messages
 from callscope.streaming import activity, audit, ingest, monthly, watermark
+from callscope.streaming.tables import SUM_EVERY, add_batch, read_batches
 from tests.conftest import tables
 from tests.frames import rows_equal
 
@@ -56,7 +58,12 @@ def test_caller_activity_stream_survives_restart(spark, scratch):
     _run(lambda: activity.start_caller_activity_stream(spark, src, ckpt, table, "2024-05-31", 20, True))
     _offer(m, "export_file", day, src, False)
     _run(lambda: activity.start_caller_activity_stream(spark, src, ckpt, table, "2024-05-31", 20, True))
-    # A restart with nothing new changes nothing.
+    # A restart with nothing new changes nothing, nor does a copy of a file under a second name with an old time.
+    one = m.where(F.col("aNumber").isNotNull() & F.col("component").contains("InitialDP")).first()["export_file"]
+    folder = os.path.join(src, f"export_file={one}")
+    for part in [f for f in os.listdir(folder) if f.startswith("part-")]:
+        shutil.copy(os.path.join(folder, part), os.path.join(folder, f"again-{part}"))
+        os.utime(os.path.join(folder, f"again-{part}"), (0, 10**9))
     _run(lambda: activity.start_caller_activity_stream(spark, src, ckpt, table, "2024-05-31", 20, True))
     ok, why = rows_equal(_rows(activity.read_caller_activity_table(spark, table)), _rows(caller_activity_report(m)))
     assert ok, why
@@ -140,3 +147,30 @@ def test_file_audit_stream(spark, scratch):
         _run(lambda: audit.start_file_audit_stream(spark, md, ld, fd, ckpt, table, 50, True))
     ok, why = rows_equal(_rows(audit.read_file_audit_table(spark, table)), _rows(export_file_audit(m, lines, manifest)))
     assert ok, why
+
+
+def test_replayed_batches_add_nothing_and_lose_nothing(spark, scratch):
+    path, ddl = os.path.join(scratch, "counts"), "k STRING, n BIGINT"
+
+    def summed(df):
+        return df.groupBy("k").agg(F.sum("n").alias("n"))
+
+    def stored():
+        return sorted(_rows(summed(read_batches(spark, path, ddl))))
+
+    assert stored() == []
+    for batch_id, rows in [(0, [("a", 1), ("b", 1)]), (1, [("b", 2)]), (SUM_EVERY, [("c", 5)]), (SUM_EVERY + 1, [("a", 7)])]:
+        for _ in range(2):  # the second time as after a crash
+            add_batch(spark.createDataFrame(rows, ddl), path, batch_id, ddl, summed)
+    assert stored() == [("a", 8), ("b", 3), ("c", 5)]
+    # Only the folders since the last sums are read.
+    assert read_batches(spark, path, ddl).count() == 4
+
+
+def test_parts_of_one_export_file_all_count(spark, scratch):
+    m = _messages(spark)
+    src, ckpt, table = (os.path.join(scratch, n) for n in ("in", "ckpt", "series"))
+    m.repartition(5).write.parquet(src)
+    _run(lambda: monthly.start_monthly_call_series_stream(spark, src, ckpt, table, 2, True))
+    ok, why = rows_equal(_rows(monthly.read_monthly_call_series_table(spark, table)), _rows(monthly_call_series(m)))
+    assert ok, why
