@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from callscope.functions.calls import is_call
 from callscope.functions.lines import file_date
-from callscope.functions.periods import DEFAULT_AS_OF, REPORT_PERIODS, boundary, boundary_col, in_period, to_date
+from callscope.functions.periods import DEFAULT_AS_OF, REPORT_PERIODS, boundary, in_period, to_date
 from callscope.operators.filters import known_callers, period_calls
 
 
@@ -125,38 +125,31 @@ def stage_counts(messages: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
 def caller_activity_history(messages: DataFrame, as_of_dates) -> DataFrame:
     """The report for each as-of date in ``as_of_dates``, in one job.
 
-    Messages are first reduced to call counts per caller and day (rows
-    without a day or without calls keep their caller present).  Each daily
-    row is then offered to every as-of date -- the number of dates is a
-    small parameter, so this multiplies the reduced rows by a known factor
-    -- and one aggregation per (as_of, caller) sums the days inside each
-    nested period.  Every caller appears under every as-of date.
+    One aggregation per caller counts the calls of every date's periods side
+    by side; each caller's row is then unfolded into one row per date.  Every
+    caller appears under every as-of date.
     """
-    dates = [to_date(d) for d in as_of_dates]
-    daily = (
-        known_callers(messages)
-        .groupBy("aNumber", "date_")
-        .agg(F.count_if(is_call()).alias("calls"))
-    )
-    per_date = daily.select(
-        "aNumber", "date_", "calls", F.explode(F.array(*[F.lit(d) for d in dates])).alias("as_of")
-    )
-    a = F.col("as_of")
-    hi = boundary_col(a, 1)
+    call = is_call()
 
-    def period_sum(k: int) -> Column:
-        return _nonzero(F.sum(F.when(in_period("date_", boundary_col(a, k), hi), F.col("calls")).otherwise(F.lit(0))))
+    def counts(day) -> Column:
+        n30, n60, n90 = (
+            _nonzero(F.count_if(call & in_period("date_", boundary(day, k), boundary(day, 1)))) for k in (2, 3, 4)
+        )
+        return F.struct(F.lit(day).alias("as_of"), n30.alias("n30"), n60.alias("n60"), n90.alias("n90"))
 
+    reports = F.array(*[counts(to_date(d)) for d in as_of_dates])
     return (
-        per_date.groupBy("as_of", "aNumber")
-        .agg(period_sum(2).alias("n30"), period_sum(3).alias("n60"), period_sum(4).alias("n90"))
+        known_callers(messages)
+        .groupBy("aNumber")
+        .agg(reports.alias("_reports"))
+        .select("aNumber", F.inline("_reports"))
         .select(
             "as_of",
             "aNumber",
-            F.col("n30").cast("bigint").alias("outgoing_calls_30"),
-            F.col("n30").cast("bigint").alias("outgoing_calls_30_upd"),
-            F.col("n60").cast("bigint").alias("outgoing_calls_60_upd"),
-            F.col("n90").cast("bigint").alias("outgoing_calls_90_upd"),
+            F.col("n30").alias("outgoing_calls_30"),
+            F.col("n30").alias("outgoing_calls_30_upd"),
+            F.col("n60").alias("outgoing_calls_60_upd"),
+            F.col("n90").alias("outgoing_calls_90_upd"),
         )
     )
 

@@ -32,6 +32,23 @@ def test_day_table_round_trip_and_reload(spark, scratch):
     assert "PartitionFilters: [isnotnull(date_" in plan
 
 
+def test_reloaded_file_may_lose_a_day_and_unpublished_rows_stay_unseen(spark, scratch):
+    m = read_messages(spark, tables("sf0.001"))
+    path = os.path.join(scratch, "by_day")
+    load_messages_by_day(spark, m, path)
+    one = m.where("date_ IS NOT NULL").first()
+    corrected = m.where((F.col("export_file") == one["export_file"]) & (F.col("date_") != one["date_"]))
+    corrected = corrected.unionByName(m.where(F.col("export_file") == one["export_file"]).limit(1).withColumn("date_", F.lit(None).cast("date")))
+    stored = load_messages_by_day(spark, corrected, path)
+    want = m.where(F.col("export_file") != one["export_file"]).unionByName(corrected)
+    ok, why = rows_equal(_rows(stored), _rows(want))
+    assert ok, why
+    # A load that died before it was published.
+    m.withColumn("load_id", F.lit("unfinished")).write.mode("append").partitionBy("date_").parquet(f"{path}/rows")
+    ok, why = rows_equal(_rows(read_messages_by_day(spark, path)), _rows(want))
+    assert ok, why
+
+
 def test_history_merge_is_idempotent_and_order_free(spark, scratch):
     m = read_messages(spark, tables("sf0.001"))
     path = os.path.join(scratch, "history")
@@ -51,6 +68,7 @@ def test_history_rerun_replaces_slice(spark, scratch):
     history = merge_report_history(spark, fewer, path, "2024-05-31")
     assert history.where(F.col("aNumber") == "99100000001").count() == 0
     assert history.count() == fewer.where(F.col("aNumber").isNotNull()).select("aNumber").distinct().count()
+    assert merge_report_history(spark, m.where("aNumber IS NULL"), path, "2024-05-31").count() == 0
 
 
 def test_daily_sketches_incremental_and_idempotent(spark, scratch):
