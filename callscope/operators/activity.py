@@ -160,6 +160,35 @@ def caller_activity_as_known(messages: DataFrame, as_of=DEFAULT_AS_OF) -> DataFr
     return caller_activity_report(seen, as_of)
 
 
+def report_restatements(messages: DataFrame, as_of_dates) -> DataFrame:
+    """Callers whose issued report counts differ from today's, for each as-of date.
+
+    Issued counts see only files dated up to the as-of date, current counts all
+    files.  Both come from one aggregation per caller.
+    """
+    call, filed = is_call(), file_date("export_file")
+
+    def counts(day) -> Column:
+        known = F.coalesce(filed <= F.lit(day), F.lit(False))
+        inside = {name: call & in_period("date_", boundary(day, k), boundary(day, 1)) for name, k in REPORT_PERIODS.items()}
+        return F.struct(
+            F.lit(day).alias("as_of"),
+            *[F.count_if(c & known).alias(f"issued_{n}") for n, c in inside.items()],
+            *[F.count_if(c).alias(f"current_{n}") for n, c in inside.items()],
+        )
+
+    changed = [F.col(f"issued_{n}") != F.col(f"current_{n}") for n in REPORT_PERIODS]
+    periods = [f"{kind}_{n}" for kind in ("issued", "current") for n in REPORT_PERIODS]
+    return (
+        known_callers(messages)
+        .groupBy("aNumber")
+        .agg(F.array(*[counts(to_date(d)) for d in as_of_dates]).alias("_reports"))
+        .select("aNumber", F.inline("_reports"))
+        .where(changed[0] | changed[1] | changed[2])
+        .select("as_of", "aNumber", *periods)
+    )
+
+
 def silent_callers(messages: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Callers with no call in the "90" period: the all-NULL rows of the report."""
     call90 = is_call() & in_period("date_", boundary(as_of, 4), boundary(as_of, 1))

@@ -2,42 +2,57 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callscope.functions.lines import file_date, parse_integer_text, switch_of
 from callscope.operators.filters import known_callers
 from callscope.schema import EXPORT_COLUMNS, MESSAGE_COLUMNS
+from callscope.session import scratch_path
+
+
+def _digest(columns: list[str]) -> list[Column]:
+    """Two 64-bit hashes over ``columns``; which of them are NULL counts too."""
+    missing = [F.col(c).isNull() for c in columns]
+    return [F.xxhash64(*columns, *missing).alias("_h1"), F.xxhash64(F.lit(1), *columns, *missing).alias("_h2")]
 
 
 def ingest_quality_counts(messages: DataFrame) -> DataFrame:
     """One row of totals: rows, rows without caller/day/operation, exact repeats, day mismatches.
 
-    Rows are first grouped on all columns (NULL equal to NULL), with partial
-    aggregation collapsing repeats before the shuffle; every total is then a
-    sum over those groups, so the whole answer costs one shuffle.
+    Repeats are found by a 128-bit digest of the row, so the one shuffle
+    carries a few numbers for each row and none of its text.
     """
-    groups = messages.groupBy(*MESSAGE_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
-    n = F.col("_n")
     mismatch = F.col("date_").isNotNull() & F.col("dateTime").isNotNull() & (F.col("date_") != F.to_date("dateTime"))
-
-    def rows_where(cond):
-        return F.coalesce(F.sum(F.when(cond, n)), F.lit(0)).cast("bigint")
-
-    return groups.agg(
-        F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias("total_rows"),
-        rows_where(F.col("aNumber").isNull()).alias("null_caller_rows"),
-        rows_where(F.col("date_").isNull()).alias("null_date_rows"),
-        rows_where(F.col("component").isNull()).alias("null_component_rows"),
-        (F.coalesce(F.sum(n), F.lit(0)) - F.count(F.lit(1))).cast("bigint").alias("repeated_rows"),
-        rows_where(mismatch).alias("date_mismatch_rows"),
-    )
+    counts = {
+        "total_rows": F.lit(True),
+        "null_caller_rows": F.col("aNumber").isNull(),
+        "null_date_rows": F.col("date_").isNull(),
+        "null_component_rows": F.col("component").isNull(),
+        "date_mismatch_rows": mismatch,
+    }
+    groups = messages.groupBy(*_digest(MESSAGE_COLUMNS)).agg(*[F.count_if(c).alias(n) for n, c in counts.items()])
+    totals = {n: F.coalesce(F.sum(n), F.lit(0)).cast("bigint") for n in counts}
+    totals["repeated_rows"] = (totals["total_rows"] - F.count(F.lit(1))).cast("bigint")
+    order = ["total_rows", "null_caller_rows", "null_date_rows", "null_component_rows", "repeated_rows", "date_mismatch_rows"]
+    return groups.agg(*[totals[n].alias(n) for n in order])
 
 
 def duplicate_messages(messages: DataFrame) -> DataFrame:
-    """Messages (equal on the 18 export columns) that occur more than once, with copies and files."""
+    """Messages (equal on the 18 export columns) that occur more than once, with copies and files.
+
+    Only digests are shuffled to find repeats.  Those that occur twice or more
+    are stored in the shared checkpoint folder, so that Spark knows their size
+    when it picks the join, and only their rows are grouped on all columns.
+    """
+    spark = messages.sparkSession
+    found = scratch_path(spark, "repeated-digests")
+    messages.groupBy(*_digest(EXPORT_COLUMNS)).count().where("count > 1").select("_h1", "_h2").write.parquet(found)
+    repeated = spark.read.schema("_h1 BIGINT, _h2 BIGINT").parquet(found)
     return (
-        messages.groupBy(*EXPORT_COLUMNS)
+        messages.select("*", *_digest(EXPORT_COLUMNS))
+        .join(repeated, ["_h1", "_h2"], "left_semi")
+        .groupBy(*EXPORT_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct("export_file").alias("files"))
         .where(F.col("copies") >= 2)
     )

@@ -134,3 +134,37 @@ def recent_messages_per_caller(messages: DataFrame, as_of=DEFAULT_AS_OF) -> Data
     return recent_records(messages, as_of).groupBy("aNumber").agg(
         F.count(F.lit(1)).alias("messages"), F.count_if(is_call()).alias("calls"), F.max("date_").alias("last_date")
     )
+
+
+def caller_retention_cohorts(messages: DataFrame, first_month: str, last_month: str) -> DataFrame:
+    """Of the callers whose first call fell in a month, how many still call in each later month.
+
+    Calls are first counted per caller and month, so a busy caller is a few
+    rows; a caller's months (at most those from ``first_month`` to
+    ``last_month``) then travel together to find its cohort.
+    """
+    first, last = F.lit(first_month).cast("date"), F.lit(last_month).cast("date")
+    month = F.trunc("date_", "month").cast("date")
+    monthly = (
+        known_callers(messages)
+        .where(is_call() & (month >= first) & (month <= last))
+        .groupBy("aNumber", month.alias("month"))
+        .agg(F.count(F.lit(1)).alias("calls"))
+    )
+    callers = monthly.groupBy("aNumber").agg(F.min("month").alias("cohort"), F.collect_list(F.struct("month", "calls")).alias("m"))
+    active = (
+        callers.select("cohort", F.inline("m"))
+        .groupBy("cohort", "month")
+        .agg(F.count(F.lit(1)).alias("active_callers"), F.sum("calls").alias("calls"))
+    )
+    months = F.explode(F.sequence("cohort", last, F.expr("INTERVAL 1 MONTH"))).alias("month")
+    sizes = callers.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_size")).select("cohort", "cohort_size", months)
+    none = F.lit(0).cast("bigint")
+    return sizes.join(active, ["cohort", "month"], "left").select(
+        "cohort",
+        "month",
+        "cohort_size",
+        F.coalesce("active_callers", none).alias("active_callers"),
+        F.coalesce("calls", none).alias("calls"),
+        (F.coalesce("active_callers", none) / F.col("cohort_size")).alias("retention"),
+    )

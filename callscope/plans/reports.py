@@ -49,6 +49,11 @@ def caller_activity_as_known(spark: SparkSession, tables_dir: str, as_of=DEFAULT
     return activity.caller_activity_as_known(messages_table(spark, tables_dir), as_of)
 
 
+def report_restatements(spark: SparkSession, tables_dir: str, as_of_dates=DEFAULT_HISTORY_AS_OF) -> DataFrame:
+    """Rows of issued caller reports that files delivered later have changed."""
+    return activity.report_restatements(messages_table(spark, tables_dir), as_of_dates)
+
+
 def stage_counts(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Kept rows, calls per nested period and distinct callers, in one row."""
     return activity.stage_counts(messages_table(spark, tables_dir), as_of)
@@ -223,3 +228,23 @@ PERIOD_30_CALLS_SQL = _PERIOD_SQL.format(lo="2024-03-31")
 RECENT_RECORDS_SQL = "SELECT * FROM signal_messages WHERE aNumber IS NOT NULL AND date_ > DATE '2024-04-30'"
 SORTED_BY_CALLER_SQL = "SELECT * FROM signal_messages WHERE aNumber IS NOT NULL ORDER BY aNumber"
 PREVIEW_SQL = PERIOD_90_CALLS_SQL + " ORDER BY aNumber NULLS FIRST, dateTime NULLS FIRST, stid NULLS FIRST LIMIT 20"
+
+REPORT_RESTATEMENTS_SQL = """
+WITH dates AS (SELECT unnest([DATE '2024-02-29', DATE '2024-03-31', DATE '2024-04-30', DATE '2024-05-31', DATE '2024-06-30', DATE '2024-07-31']) AS as_of),
+calls AS (
+  SELECT aNumber, date_, try_strptime(regexp_extract(export_file, '^[^_]*_([0-9]{8})', 1), '%Y%m%d')::DATE AS filed
+  FROM signal_messages WHERE aNumber IS NOT NULL AND contains(component, 'InitialDP')
+),
+counted AS (
+  SELECT as_of, aNumber,
+         count(*) FILTER (WHERE filed <= as_of AND date_ > (as_of - INTERVAL 2 MONTH)::DATE) AS issued_30,
+         count(*) FILTER (WHERE filed <= as_of AND date_ > (as_of - INTERVAL 3 MONTH)::DATE) AS issued_60,
+         count(*) FILTER (WHERE filed <= as_of) AS issued_90,
+         count(*) FILTER (WHERE date_ > (as_of - INTERVAL 2 MONTH)::DATE) AS current_30,
+         count(*) FILTER (WHERE date_ > (as_of - INTERVAL 3 MONTH)::DATE) AS current_60,
+         count(*) AS current_90
+  FROM dates JOIN calls ON date_ > (as_of - INTERVAL 4 MONTH)::DATE AND date_ <= (as_of - INTERVAL 1 MONTH)::DATE
+  GROUP BY ALL
+)
+SELECT * FROM counted WHERE issued_30 <> current_30 OR issued_60 <> current_60 OR issued_90 <> current_90
+"""

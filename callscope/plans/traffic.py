@@ -34,6 +34,13 @@ def caller_month_over_month(spark: SparkSession, tables_dir: str, as_of=DEFAULT_
     return traffic.caller_month_over_month(messages_table(spark, tables_dir), as_of)
 
 
+def caller_retention_cohorts(
+    spark: SparkSession, tables_dir: str, first_month: str = "2024-01-01", last_month: str = "2024-06-01"
+) -> DataFrame:
+    """Per month of first call: callers still calling in each later month."""
+    return traffic.caller_retention_cohorts(messages_table(spark, tables_dir), first_month, last_month)
+
+
 def caller_first_last_call(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First and last call time and call count per caller."""
     return traffic.caller_first_last_call(messages_table(spark, tables_dir))
@@ -150,3 +157,18 @@ SELECT aNumber, count(*) AS messages, count(*) FILTER (WHERE contains(component,
        max(date_) AS last_date
 FROM signal_messages WHERE aNumber IS NOT NULL AND date_ > DATE '2024-04-30' GROUP BY aNumber
 """
+
+CALLER_RETENTION_COHORTS_SQL = """
+WITH monthly AS (
+  SELECT aNumber, date_trunc('month', date_)::DATE AS month, count(*) AS calls FROM signal_messages
+  WHERE aNumber IS NOT NULL AND contains(component, 'InitialDP') AND date_ BETWEEN DATE '2024-01-01' AND DATE '2024-06-30'
+  GROUP BY ALL
+),
+firsts AS (SELECT aNumber, min(month) AS cohort FROM monthly GROUP BY aNumber),
+sizes AS (SELECT cohort, count(*) AS cohort_size FROM firsts GROUP BY cohort),
+months AS (SELECT unnest(range(DATE '2024-01-01', DATE '2024-07-01', INTERVAL 1 MONTH))::DATE AS month)
+SELECT cohort, month, cohort_size, count(aNumber) AS active_callers, coalesce(sum(calls), 0)::BIGINT AS calls,
+       count(aNumber) / cohort_size AS retention
+FROM sizes JOIN months ON month >= cohort LEFT JOIN (SELECT * FROM monthly JOIN firsts USING (aNumber)) USING (cohort, month)
+GROUP BY cohort, month, cohort_size
+"""

@@ -15,6 +15,7 @@ CASES = [
     (reports.callers_left_join, reports.CALLERS_LEFT_JOIN_SQL),
     (reports.caller_activity_history, reports.CALLER_ACTIVITY_HISTORY_SQL),
     (reports.caller_activity_as_known, reports.CALLER_ACTIVITY_AS_KNOWN_SQL),
+    (reports.report_restatements, reports.REPORT_RESTATEMENTS_SQL),
     (reports.stage_counts, reports.STAGE_COUNTS_SQL),
     (reports.distinct_callers, reports.DISTINCT_CALLERS_SQL),
     (reports.calls_per_caller, reports.CALLS_PER_CALLER_SQL),
@@ -33,6 +34,7 @@ CASES = [
     (traffic.monthly_call_series, traffic.MONTHLY_CALL_SERIES_SQL),
     (traffic.caller_monthly_calls, traffic.CALLER_MONTHLY_CALLS_SQL),
     (traffic.caller_month_over_month, traffic.CALLER_MONTH_OVER_MONTH_SQL),
+    (traffic.caller_retention_cohorts, traffic.CALLER_RETENTION_COHORTS_SQL),
     (traffic.caller_first_last_call, traffic.CALLER_FIRST_LAST_CALL_SQL),
     (traffic.called_number_fanout, traffic.CALLED_NUMBER_FANOUT_SQL),
     (traffic.top_called_numbers, traffic.TOP_CALLED_NUMBERS_SQL),
