@@ -11,7 +11,7 @@ from callscope.schema import EXPORT_COLUMNS, MESSAGE_COLUMNS
 from callscope.session import scratch_path
 
 
-def _digest(columns: list[str]) -> list[Column]:
+def row_digest(columns: list[str]) -> list[Column]:
     """Two 64-bit hashes over ``columns``; which of them are NULL counts too."""
     missing = [F.col(c).isNull() for c in columns]
     return [F.xxhash64(*columns, *missing).alias("_h1"), F.xxhash64(F.lit(1), *columns, *missing).alias("_h2")]
@@ -31,7 +31,7 @@ def ingest_quality_counts(messages: DataFrame) -> DataFrame:
         "null_component_rows": F.col("component").isNull(),
         "date_mismatch_rows": mismatch,
     }
-    groups = messages.groupBy(*_digest(MESSAGE_COLUMNS)).agg(*[F.count_if(c).alias(n) for n, c in counts.items()])
+    groups = messages.groupBy(*row_digest(MESSAGE_COLUMNS)).agg(*[F.count_if(c).alias(n) for n, c in counts.items()])
     totals = {n: F.coalesce(F.sum(n), F.lit(0)).cast("bigint") for n in counts}
     totals["repeated_rows"] = (totals["total_rows"] - F.count(F.lit(1))).cast("bigint")
     order = ["total_rows", "null_caller_rows", "null_date_rows", "null_component_rows", "repeated_rows", "date_mismatch_rows"]
@@ -47,10 +47,10 @@ def duplicate_messages(messages: DataFrame) -> DataFrame:
     """
     spark = messages.sparkSession
     found = scratch_path(spark, "repeated-digests")
-    messages.groupBy(*_digest(EXPORT_COLUMNS)).count().where("count > 1").select("_h1", "_h2").write.parquet(found)
+    messages.groupBy(*row_digest(EXPORT_COLUMNS)).count().where("count > 1").select("_h1", "_h2").write.parquet(found)
     repeated = spark.read.schema("_h1 BIGINT, _h2 BIGINT").parquet(found)
     return (
-        messages.select("*", *_digest(EXPORT_COLUMNS))
+        messages.select("*", *row_digest(EXPORT_COLUMNS))
         .join(repeated, ["_h1", "_h2"], "left_semi")
         .groupBy(*EXPORT_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct("export_file").alias("files"))

@@ -50,18 +50,19 @@ def read_messages_by_day(spark: SparkSession, table_path: str) -> DataFrame:
     return _current_rows(spark, table_path, MESSAGES_DDL, "export_file", "STRING").select(*MESSAGE_COLUMNS)
 
 
-def load_messages_by_day(spark: SparkSession, batch: DataFrame, table_path: str) -> DataFrame:
+def load_messages_by_day(spark: SparkSession, batch: DataFrame, table_path: str, files: DataFrame | None = None) -> DataFrame:
     """Store a batch of messages in a table partitioned by ``date_``.
 
     Loading an export file again replaces all of its rows, also on days that
-    the new delivery no longer has.  Rows without a day go to the default
+    the new delivery no longer has.  ``files`` (column ``export_file``) names
+    the loaded files if some may have no rows.  Rows without a day go to the default
     (NULL) partition.  The rebalance hint clusters rows by day; adaptive
     execution splits large days over several tasks and merges small ones.
     Returns the table's contents after the load.
     """
     ensure_utc(spark)
     rows = batch.select(*MESSAGE_COLUMNS).hint("rebalance", "date_")
-    _store_load(rows, batch.select("export_file"), table_path, "date_")
+    _store_load(rows, batch.select("export_file") if files is None else files, table_path, "date_")
     return read_messages_by_day(spark, table_path)
 
 

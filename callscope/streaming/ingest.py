@@ -53,7 +53,9 @@ def start_typed_ingest_stream(
     def write(batch: DataFrame, batch_id: int) -> None:
         # A file offered twice within one batch must not yield a line twice.
         unique = batch.dropDuplicates(["line_id"])
-        parsed = parsed_lines(unique, ["line_id", "file_name", "line_no", "line"]).persist()
+        parsed = parsed_lines(unique, ["line_id", "file_name", "line_no", "line"])
+        # Together again by file, so that each file's folder gets one part and not one for each task.
+        parsed = parsed.hint("rebalance", "file_name").persist()
         try:
             good = parsed.where(F.col("parse_ok")).select(
                 "line_id", "date", "dateTime", "component", "abonentA", "abonentB", "file_name"

@@ -4,7 +4,7 @@ import pytest
 
 import os
 
-from callscope.plans import analytics, quality, records, reports, traffic
+from callscope.plans import analytics, calls, quality, records, reports, traffic
 from tests.conftest import tables as tables_dir
 from tests.frames import duckdb_rows, rows_equal, spark_rows
 
@@ -48,6 +48,7 @@ CASES = [
     (quality.caller_key_collisions, quality.CALLER_KEY_COLLISIONS_SQL),
     (quality.export_file_audit, quality.EXPORT_FILE_AUDIT_SQL),
     (quality.switch_gap_days, quality.SWITCH_GAP_DAYS_SQL),
+    (calls.number_change_matches, calls.NUMBER_CHANGE_MATCHES_SQL),
     (analytics.call_volume_trend, analytics.CALL_VOLUME_TREND_SQL),
 ]
 
