@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from callscope.llm.staging import saved, word_count
+from callscope.llm.staging import keeps_underscored, saved, word_count
 
 # Characters that prose rarely holds and broken markup often does.
 SYMBOLS = "#*$%&|<>!"
@@ -155,19 +155,22 @@ def mix_sources(
     )
 
 
+@keeps_underscored
 def mixed_documents(docs: DataFrame, doc_id: str = "doc_id", **options) -> DataFrame:
     """The mixed corpus: every row of ``docs`` as often as the mix takes it, columns unchanged.
 
     A document of which the mix takes only a part counts as taken if that is
     at least half of it.  Documents without words are kept once, since they
-    cost no budget.  ``doc_id`` must identify a row.
+    cost no budget.  Rows that repeat an id, or have none, are taken equally often.
     """
-    taken = mix_sources(docs, doc_id=doc_id, **options).select(
-        F.col("doc_id").alias("_mixed_id"),
-        F.when(F.col("size") == 0, 1).otherwise(F.round(F.col("taken") / F.col("size"))).cast("int").alias("_copies"),
+    size, words = F.sum("size"), F.sum("taken")
+    taken = (
+        mix_sources(docs, doc_id=doc_id, **options)
+        .groupBy(F.col("doc_id").alias("_mixed_id"))
+        .agg(F.when(size == 0, 1).otherwise(F.round(words / size)).cast("int").alias("_copies"))
     )
     return (
-        docs.join(taken.where("_copies > 0"), F.col(doc_id) == F.col("_mixed_id"))
+        docs.join(taken.where("_copies > 0"), F.col(doc_id).eqNullSafe(F.col("_mixed_id")))
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
         .select(*docs.columns)
     )

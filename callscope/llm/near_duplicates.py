@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callscope.llm.staging import saved
+from callscope.llm.staging import keeps_underscored, saved
 from callscope.llm.word_windows import ODD, mixed, window_hashes, words
 from callscope.operators.graph import connected_components
 
@@ -171,7 +171,11 @@ def near_duplicates(
     )
 
 
+@keeps_underscored
 def without_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", **options) -> DataFrame:
-    """``docs`` with one document of every group of near duplicates, columns unchanged."""
+    """``docs`` with one document of every group of near duplicates, columns unchanged.
+
+    Rows that repeat an id are one document and stay or go together.
+    """
     dropped = near_duplicates(docs, doc_id=doc_id, **options).where("NOT kept").select(F.col("doc_id").alias("_dropped"))
     return docs.join(dropped, F.col(doc_id) == F.col("_dropped"), "left_anti")

@@ -20,10 +20,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callscope.llm.staging import UPPER
+from callscope.llm.staging import UPPER, keeps_underscored
 
 # Buckets into which words, and languages and sources, are hashed.
 WORD_BUCKETS, PAGE_BUCKETS = 32, 64
+# Columns that scoring adds.
+SCORES = ["text_score", "page_score", "quality_score", "kept"]
 
 
 class QualityModel(NamedTuple):
@@ -157,6 +159,7 @@ def _weighted(features: str, weights: np.ndarray) -> Column:
     return F.aggregate(products, F.lit(float(weights[-1])), lambda total, x: total + x)
 
 
+@keeps_underscored
 def score_documents(
     docs: DataFrame, model: QualityModel | None, keep_from: float = 0.5, text: str = "text", lang: str = "lang", source: str = "source"
 ) -> DataFrame:
@@ -166,8 +169,8 @@ def score_documents(
     words score 0 and are not kept.  Without a model scores are NULL and all
     other documents are kept.  NULL languages and sources count as unknown.
     """
-    new = ["text_score", "page_score", "quality_score", "kept"]
-    plain = docs.select(*[c for c in docs.columns if c not in new])
+    new = SCORES
+    plain = docs.select(*[c for c in docs.columns if c.lower() not in new])
     if model is None:
         blank = {c: F.lit(None).cast("double") for c in new[:3]}
         return plain.withColumns(blank | {"kept": F.coalesce(F.col(text), F.lit("")).rlike(r"[^\x20\x09-\x0D]")})
@@ -186,3 +189,10 @@ def score_documents(
     )
     # Inlined, so that a filter on the scores doesn't compute the features a second time.
     return viewed.select(*plain.columns, F.inline(F.array(scores)))
+
+
+def good_documents(docs: DataFrame, model: QualityModel | None, **options) -> DataFrame:
+    """The rows of ``docs`` that the classifiers accept, all columns unchanged."""
+    own = {c: f"_own_{c}" for c in docs.columns if c.lower() in SCORES}
+    kept = score_documents(docs.withColumnsRenamed(own), model, **options).where("kept")
+    return kept.select(*[F.col(own.get(c, c)).alias(c) for c in docs.columns])

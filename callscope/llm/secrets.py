@@ -17,7 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callscope.llm.staging import ascii_lower
+from callscope.llm.staging import ascii_lower, keeps_underscored
 
 
 class SecretRule(NamedTuple):
@@ -107,7 +107,7 @@ def trigram_postings(docs: DataFrame, trigrams: Iterable[str], keys: Sequence[st
 
 
 def candidates(docs: DataFrame, rules: Sequence[SecretRule], keys: Sequence[str], text: str) -> DataFrame:
-    """``keys..., kinds``: for each text the rules whose trigram query it satisfies."""
+    """``keys..., _kinds``: for each text the rules whose trigram query it satisfies."""
     branches = [
         (rule.kind, number, gram, len(grams))
         for rule in rules
@@ -137,7 +137,7 @@ def candidates(docs: DataFrame, rules: Sequence[SecretRule], keys: Sequence[str]
         .agg(F.count_distinct("trigram").alias("_found"), F.max("size").alias("_size"))
         .where("_found = _size")
         .groupBy(*keys)
-        .agg(F.collect_set("kind").alias("kinds"))
+        .agg(F.collect_set("kind").alias("_kinds"))
     )
 
 
@@ -162,6 +162,7 @@ def _rule_spans(text: Column, rule: SecretRule, rank: int) -> Column:
     return F.aggregate(parts, start, add, lambda state: state["spans"])
 
 
+@keeps_underscored
 def secret_spans(
     docs: DataFrame, rules: Sequence[SecretRule] = RULES, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -179,7 +180,7 @@ def secret_spans(
     nothing = F.array().cast(_SPANS)
     spans = [
         F.when(
-            F.array_contains("kinds", rule.kind) if rule in indexed else body.rlike(rule.pattern),
+            F.array_contains("_kinds", rule.kind) if rule in indexed else body.rlike(rule.pattern),
             _rule_spans(body, rule, rank),
         ).otherwise(nothing)
         for rank, rule in enumerate(rules)
@@ -189,6 +190,7 @@ def secret_spans(
     ).select(*[c for c in docs.columns if c != "secrets"], F.array_sort(F.concat(*spans)).alias("secrets"))
 
 
+@keeps_underscored
 def redact_secrets(docs: DataFrame, text: str = "text", **options) -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by its kind in brackets; other columns unchanged."""
 
@@ -205,8 +207,9 @@ def redact_secrets(docs: DataFrame, text: str = "text", **options) -> DataFrame:
 
     start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out"))
     redacted = F.when(F.size("secrets") > 0, F.aggregate("secrets", start, put, finish)).otherwise(F.col(text))
-    return secret_spans(docs, text=text, **options).select(
-        *[redacted.alias(c) if c == text else F.col(c) for c in docs.columns]
+    own = {c: f"_own_{c}" for c in docs.columns if c.lower() == "secrets"}
+    return secret_spans(docs.withColumnsRenamed(own), text=text, **options).select(
+        *[redacted.alias(c) if c == text else F.col(own.get(c, c)).alias(c) for c in docs.columns]
     )
 
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +27,22 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def keeps_underscored(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let ``operator`` name its own columns with a leading underscore, whatever columns its input has.
+
+    Such columns of the input get other names for the time of the call.
+    """
+
+    @wraps(operator)
+    def run(docs: DataFrame, *args, **options) -> DataFrame:
+        own = {c: f"input {i} {c}" for i, c in enumerate(docs.columns) if c.startswith("_")}
+        named = lambda value: own.get(value, value) if isinstance(value, str) else value
+        result = operator(docs.withColumnsRenamed(own), *map(named, args), **{k: named(v) for k, v in options.items()})
+        return result.withColumnsRenamed({new: old for old, new in own.items()})
+
+    return run
+
+
 def word_count(text: Column) -> Column:
     """Number of words of ``text``; 0 for NULL."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callscope.llm.staging import ascii_lower
+from callscope.llm.staging import ascii_lower, keeps_underscored
 
 
 def url_host(url: Column) -> Column:
@@ -23,6 +23,7 @@ def _expression(labels: int, length: int) -> Column:
     return F.concat(F.substring_index("_host", ".", -labels), F.substring("_path", 1, length))
 
 
+@keeps_underscored
 def judge_urls(
     pages: DataFrame, rules: DataFrame, url: str = "url", default: str = "allow"
 ) -> DataFrame:

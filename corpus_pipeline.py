@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from callscope.llm.jobs import rank_file, read_table
 from callscope.llm.mixing import mixed_documents
 from callscope.llm.near_duplicates import without_near_duplicates
-from callscope.llm.quality_classifier import score_documents, train_quality_model
+from callscope.llm.quality_classifier import good_documents, train_quality_model
 from callscope.llm.secrets import redact_secrets
 from callscope.llm.staging import saved
 from callscope.llm.tokenizing import encode_texts, read_ranks
@@ -19,8 +19,7 @@ from callscope.llm.tokenizing import encode_texts, read_ranks
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the co-trained classifiers accept."""
-    model = train_quality_model(docs, read_table(spark, sf_dir, "labels"))
-    return score_documents(docs, model).where("kept").select(*docs.columns)
+    return good_documents(docs, train_quality_model(docs, read_table(spark, sf_dir, "labels")))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
