@@ -98,6 +98,8 @@ def test_typed_ingest_stream_exactly_once(spark, scratch):
     assert ok, why
     ok, why = rows_equal(_rows(ingest.read_quarantine_table(spark, quarantine)), _rows(bad))
     assert ok, why
+    # Each file's records are in one part.
+    assert all(len([f for f in names if f.endswith(".parquet")]) <= 1 for _, _, names in os.walk(typed))
 
 
 def _watermark_brute(rows, lateness=dt.timedelta(hours=48)):
