@@ -2,9 +2,11 @@
 
 Fixed rules catch documents that are too short or repeat themselves.  The other
 measures are compared with what is usual for the document's language and
-source: a quantile sketch per group gives the quartiles, and a document fails
-if it lies far above them.  Sketches merge, so a group with few documents
-borrows the thresholds of its language, or of all documents.
+source: a quantile sketch per group tells how the group's lowest documents are
+spread, and a document fails if it lies far above them.  The low quantiles hold
+as long as a quarter of the group is sound; a group that is worse than that is
+held to the thresholds of its language and of all documents, which no group may
+exceed.  Sketches merge, so a group with few documents borrows these as well.
 """
 
 from __future__ import annotations
@@ -23,11 +25,12 @@ from callscope.llm.word_windows import window_hashes, words
 SYMBOLS = "#*$%&|<>"
 SPACES = " \t\n\r\x0b\x0c"
 
-# Measures with adaptive thresholds, each with the distance above the upper
+# Measures with adaptive thresholds, each with the distance above the lower
 # quartile that is always allowed (shares of characters, and of lines).
 SLACK = {"symbol_share": 0.05, "shout_share": 0.2, "dup_line_share": 0.5}
-# Interquartile ranges above the upper quartile that are allowed as well.
-SPREAD = 6.0
+# Quantiles whose distance tells the spread, and how many times that distance is
+# allowed above the second one as well.
+LOWEST, LOWER, SPREAD = 0.05, 0.25, 9.0
 # Documents that a group needs for thresholds of its own.
 MIN_GROUP = 200
 
@@ -78,8 +81,8 @@ def _limits(name: str) -> Column:
     """The thresholds as a struct, or NULL if the group has too few documents."""
     limits = []
     for measure_name, slack in SLACK.items():
-        low, high = (F.kll_sketch_get_quantile_double(measure_name, F.lit(q)) for q in (0.25, 0.75))
-        limits.append((high + SPREAD * (high - low) + slack).alias(measure_name))
+        lowest, lower = (F.kll_sketch_get_quantile_double(measure_name, F.lit(q)) for q in (LOWEST, LOWER))
+        limits.append((lower + SPREAD * (lower - lowest) + slack).alias(measure_name))
     return F.when(F.col("rows") >= (MIN_GROUP if name != "all" else 1), F.struct(*limits)).alias(name)
 
 
@@ -91,10 +94,12 @@ def thresholds(rows: DataFrame) -> DataFrame:
     merged = [F.sum("rows").alias("rows"), *[F.kll_merge_agg_double(c).alias(c) for c in SLACK]]
     by_lang = own.groupBy(F.col("lang").alias("_lang")).agg(*merged)
     everything = own.agg(*merged)
+    lowest = [F.least(*[F.col(name)[c] for name in ("own", "wider", "all")]).alias(c) for c in SLACK]
     return (
         own.select("lang", "source", _limits("own"))
         .join(by_lang.select("_lang", _limits("wider")), F.col("lang").eqNullSafe(F.col("_lang")))
-        .select("lang", "source", F.coalesce("own", "wider", everything.select(_limits("all")).scalar()).alias("limits"))
+        .withColumn("all", everything.select(_limits("all")).scalar())
+        .select("lang", "source", F.struct(*lowest).alias("limits"))
     )
 
 

@@ -110,6 +110,18 @@ def test_quality_rules_on_odd_and_plain_documents(spark):
     assert quality_verdicts(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("junk", [240, 400])
+def test_quality_rules_hold_in_sources_full_of_junk(spark, junk):
+    draw = random.Random(2)
+    prose = lambda: " ".join("".join(draw.choice("abcdefgh") for _ in range(5)) for _ in range(80))
+    # Junk made up for the test: half of it is full of symbols, half is shouted.
+    spoilt = lambda i: prose().replace(" ", "### ") if i % 2 else prose().upper()
+    rows = [(i, spoilt(i) if i < junk else prose(), "en", "bad") for i in range(400)]
+    rows += [(i, prose(), "en", "good") for i in range(400, 800)]
+    got = quality_verdicts(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    assert {r.doc_id for r in got if r.kept} == set(range(junk, 800))
+
+
 def test_classifier_on_held_out_labels(spark):
     docs = spark.read.parquet(tables("sf0.01") + "/documents.parquet")
     labels = spark.read.parquet(tables("sf0.01") + "/labels.parquet")
