@@ -6,7 +6,8 @@ source: a quantile sketch per group tells how the group's lowest documents are
 spread, and a document fails if it lies far above them.  The low quantiles hold
 as long as a quarter of the group is sound; a group that is worse than that is
 held to the thresholds of its language and of all documents, which no group may
-exceed.  Sketches merge, so a group with few documents borrows these as well.
+exceed.  Sketches merge, and the fewer documents a group has, the closer its
+thresholds stay to those of its language, and these to those of all documents.
 """
 
 from __future__ import annotations
@@ -31,8 +32,8 @@ SLACK = {"symbol_share": 0.05, "shout_share": 0.2, "dup_line_share": 0.5}
 # Quantiles whose distance tells the spread, and how many times that distance is
 # allowed above the second one as well.
 LOWEST, LOWER, SPREAD = 0.05, 0.25, 9.0
-# Documents that a group needs for thresholds of its own.
-MIN_GROUP = 200
+# Documents with which a group's own thresholds count as much as the wider ones.
+HALF_OWN = 200
 
 _COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
@@ -78,12 +79,20 @@ def measured(docs: DataFrame, doc_id: str, text: str, lang: str, source: str) ->
 
 
 def _limits(name: str) -> Column:
-    """The thresholds as a struct, or NULL if the group has too few documents."""
+    """The thresholds that the group's own documents give, and the weight of these, as a struct."""
     limits = []
     for measure_name, slack in SLACK.items():
         lowest, lower = (F.kll_sketch_get_quantile_double(measure_name, F.lit(q)) for q in (LOWEST, LOWER))
         limits.append((lower + SPREAD * (lower - lowest) + slack).alias(measure_name))
-    return F.when(F.col("rows") >= (MIN_GROUP if name != "all" else 1), F.struct(*limits)).alias(name)
+    return F.struct(*limits, (F.col("rows") / (F.col("rows") + HALF_OWN)).alias("weight")).alias(name)
+
+
+def _blended(measure_name: str) -> Column:
+    """The threshold of all documents, lowered towards that of the language and then of the group."""
+    limit = F.col("all")[measure_name]
+    for name in ("wider", "own"):
+        limit = limit - F.greatest(limit - F.col(name)[measure_name], F.lit(0.0)) * F.col(name)["weight"]
+    return limit.alias(measure_name)
 
 
 def thresholds(rows: DataFrame) -> DataFrame:
@@ -94,12 +103,11 @@ def thresholds(rows: DataFrame) -> DataFrame:
     merged = [F.sum("rows").alias("rows"), *[F.kll_merge_agg_double(c).alias(c) for c in SLACK]]
     by_lang = own.groupBy(F.col("lang").alias("_lang")).agg(*merged)
     everything = own.agg(*merged)
-    lowest = [F.least(*[F.col(name)[c] for name in ("own", "wider", "all")]).alias(c) for c in SLACK]
     return (
         own.select("lang", "source", _limits("own"))
         .join(by_lang.select("_lang", _limits("wider")), F.col("lang").eqNullSafe(F.col("_lang")))
         .withColumn("all", everything.select(_limits("all")).scalar())
-        .select("lang", "source", F.struct(*lowest).alias("limits"))
+        .select("lang", "source", F.struct(*map(_blended, SLACK)).alias("limits"))
     )
 
 

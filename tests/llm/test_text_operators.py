@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from callscope.llm import embedding_duplicates as embeddings
 from callscope.llm import near_duplicates as near
 from callscope.llm.quality_classifier import score_documents, train_quality_model
-from callscope.llm.quality_rules import quality_verdicts
+from callscope.llm.quality_rules import SLACK, quality_verdicts, thresholds
 from callscope.llm.tokenizing import SPLIT, coder, decoded, encode_texts, read_ranks
 from tests.conftest import tables
 
@@ -122,6 +122,18 @@ def test_quality_rules_hold_in_sources_full_of_junk(spark, junk):
     assert {r.doc_id for r in got if r.kept} == set(range(junk, 800))
 
 
+def test_quality_thresholds_move_smoothly_with_the_group(spark):
+    limits = []
+    for size in (20, 199, 200, 20_000):
+        shares = F.when(F.col("id") < size, 0.0).otherwise(F.col("id") % 100 / 500)
+        rows = spark.range(size + 40_000).select(
+            F.lit("en").alias("lang"), F.when(F.col("id") < size, "calm").otherwise("mixed").alias("source"), *[shares.alias(c) for c in SLACK]
+        )
+        limits.append(thresholds(rows).where("source = 'calm'").first().limits.shout_share)
+    assert limits == sorted(limits, reverse=True) and limits[0] - limits[3] > 0.1
+    assert limits[1] - limits[2] < 0.01
+
+
 def test_classifier_on_held_out_labels(spark):
     docs = spark.read.parquet(tables("sf0.01") + "/documents.parquet")
     labels = spark.read.parquet(tables("sf0.01") + "/labels.parquet")
