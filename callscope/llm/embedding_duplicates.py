@@ -1,7 +1,9 @@
 """Group near-duplicate embeddings with a robust-pruned neighbour graph.
 
 Vectors are dealt to clusters, each to its nearest two, so that clusters
-overlap.  Each cluster builds a flat graph whose edges are pruned robustly: a
+overlap.  The more clusters there are, the more often two near vectors share none
+of them, so this is done for several independent sets of centres, whose number
+grows with that of the clusters.  Each cluster builds a flat graph whose edges are pruned robustly: a
 neighbour is dropped if another neighbour is much closer to it.  The adjacency
 lists that a vector gets in several clusters are united.  A greedy search then
 looks for each vector's region, from the medoid and from the vector's own
@@ -12,6 +14,7 @@ all rows to audit the recall.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,7 +28,7 @@ from callscope.operators.graph import connected_components
 
 # Vectors that fit the cluster centres, at most; collected to the driver.
 SAMPLE = 20_000
-# Vectors in a cluster on average, clusters at most, and clusters that each vector joins.
+# Vectors in a cluster on average, clusters of a set at most, and clusters of each set that a vector joins.
 CLUSTER, MAX_CLUSTERS, JOINED = 1000, 2000, 2
 # Distinct vectors of a cluster that one task takes; larger clusters are cut into blocks that meet pairwise.
 BLOCK = 1500
@@ -45,9 +48,9 @@ def unit_vectors(vectors: list) -> tuple[np.ndarray, np.ndarray]:
     return rows / np.where(norms > 0, norms, 1)[:, None], norms > 0
 
 
-def cluster_centres(vectors: np.ndarray, count: int, rounds: int = 8) -> np.ndarray:
-    """Spherical k-means over a sample of unit vectors."""
-    random = np.random.default_rng(11)
+def cluster_centres(vectors: np.ndarray, count: int, seed: int, rounds: int = 8) -> np.ndarray:
+    """Spherical k-means over a sample of unit vectors, started from vectors that ``seed`` picks."""
+    random = np.random.default_rng(seed)
     centres = vectors[random.choice(len(vectors), min(count, len(vectors)), replace=False)]
     for _ in range(rounds):
         nearest = (vectors @ centres.T).argmax(axis=1)
@@ -208,12 +211,19 @@ def _with_directions(dimension: int):
     return run
 
 
-def _dealt(centres: np.ndarray):
+def centre_sets(vectors: np.ndarray, count: int) -> list[np.ndarray]:
+    """Independent sets of ``count`` centres: one for a single cluster, and one more for each power of ten begun."""
+    return [cluster_centres(vectors, count, seed) for seed in range(11, 12 + math.ceil(math.log10(count)))]
+
+
+def _dealt(sets: list[np.ndarray]):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
-                close = np.argsort(-(unit_vectors(batch["vector"].to_list())[0] @ centres.T), axis=1, kind="stable")
-                yield batch.assign(clusters=list(np.sort(close[:, :JOINED], axis=1)))
+                units = unit_vectors(batch["vector"].to_list())[0]
+                close = [np.argsort(-(units @ centres.T), axis=1, kind="stable")[:, :JOINED] for centres in sets]
+                numbered = [nearest + i * len(sets[0]) for i, nearest in enumerate(close)]
+                yield batch.assign(clusters=list(np.sort(np.concatenate(numbered, axis=1), axis=1)))
 
     return run
 
@@ -265,13 +275,13 @@ def embedding_duplicates(
     members = saved(equal, "distinct-vectors")
     size = members.count()
     sample = members.orderBy(F.xxhash64("member")).limit(SAMPLE).select("vector").collect()
-    centres = np.zeros((1, dimension))
+    sets = [np.zeros((1, dimension))]
     if sample:
-        centres = cluster_centres(unit_vectors([r.vector for r in sample])[0], min(-(-size // CLUSTER), MAX_CLUSTERS))
+        sets = centre_sets(unit_vectors([r.vector for r in sample])[0], min(-(-size // CLUSTER), MAX_CLUSTERS))
     dealt = members.select("member", "copies", "vector").mapInPandas(
-        _dealt(centres), f"member long, copies long, vector {kind}, clusters array<long>"
+        _dealt(sets), f"member long, copies long, vector {kind}, clusters array<long>"
     )
-    joined = saved(dealt.select("*", F.explode("clusters").alias("cluster")), "clustered")
+    joined = saved(dealt, "clustered").select("*", F.explode("clusters").alias("cluster"))
     sizes = joined.groupBy("cluster").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
     blocked = joined.join(sizes, "cluster").withColumn("block", F.pmod(F.xxhash64("member"), F.col("blocks")))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other")

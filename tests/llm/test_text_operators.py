@@ -172,3 +172,17 @@ def test_embedding_links_match_all_pairs(spark, monkeypatch, block):
     got = {(r.vec_id, r.n_links, r.component_id, r.kept) for r in embeddings.embedding_duplicates(table).collect()}
     assert got == {(i, counts[i], label[i], label[i] == i) for i in range(len(rows))}
     assert embeddings.embedding_duplicates(table.limit(0)).count() == 0
+
+
+def test_embedding_links_are_found_among_hundreds_of_clusters(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "CLUSTER", 10)
+    draw = np.random.default_rng(6)
+    units = lambda rows: rows / np.linalg.norm(rows, axis=1)[:, None]
+    base = units(draw.normal(size=(2000, 32)))
+    aside = draw.normal(size=(1000, 32))
+    aside = units(aside - (aside * base[:1000]).sum(axis=1)[:, None] * base[:1000])
+    vectors = np.concatenate([base, 0.951 * base[:1000] + (1 - 0.951**2) ** 0.5 * aside])
+    true = int((vectors @ vectors.T >= 0.95).sum()) - len(vectors)
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    found = embeddings.embedding_duplicates(table, min_recall=0.0).agg(F.sum("n_links")).first()[0]
+    assert found == true >= 2000
