@@ -34,8 +34,10 @@ CLUSTER, MAX_CLUSTERS, JOINED = 1000, 2000, 2
 BLOCK = 1500
 # Edges that pruning keeps, how much closer a neighbour must be to drop another, and width of the greedy search.
 DEGREE, ALPHA, BEAM = 24, 1.2, 24
-# Vectors compared with all rows to measure the recall.
-AUDITED = 256
+# Vectors compared with all rows to measure the recall: at least so many, and so many times the root of their number.
+AUDITED, AUDIT_GROWTH = 256, 4
+# Audited vectors compared with a batch of rows at a time.
+AUDIT_BLOCK = 1024
 
 
 def unit_vectors(vectors: list) -> tuple[np.ndarray, np.ndarray]:
@@ -229,23 +231,33 @@ def _dealt(sets: list[np.ndarray]):
 
 
 def audited_recall(members: DataFrame, links: DataFrame, threshold: float) -> float:
-    """Share of the true links of ``AUDITED`` members that were found, by comparing them with all members."""
-    asked = members.orderBy(F.xxhash64("member")).limit(AUDITED).select("member", "vector").collect()
+    """Share of its true links that was found for a member, averaged over sampled members that have any.
+
+    The sample grows with the table and is compared with all members.  The
+    result is 1 if no sampled member has a true link.
+    """
+    number = max(AUDITED, math.ceil(AUDIT_GROWTH * math.sqrt(members.count())))
+    asked = members.orderBy(F.xxhash64("member")).limit(number).select("member", "vector").collect()
     if not asked:
         return 1.0
     ids, queries = np.array([r.member for r in asked]), unit_vectors([r.vector for r in asked])[0]
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        true = np.zeros(len(ids), np.int64)
         for batch in batches:
             if len(batch):
-                near = queries @ unit_vectors(batch["vector"].to_list())[0].T >= threshold
-                near &= ids[:, None] != batch["member"].to_numpy()
-                yield pd.DataFrame({"member": ids, "true": near @ batch["copies"].to_numpy()})
+                units, others = unit_vectors(batch["vector"].to_list())[0], batch["member"].to_numpy()
+                for start in range(0, len(ids), AUDIT_BLOCK):
+                    part = slice(start, start + AUDIT_BLOCK)
+                    near = (queries[part] @ units.T >= threshold) & (ids[part, None] != others)
+                    true[part] += near @ batch["copies"].to_numpy()
+        yield pd.DataFrame({"member": ids, "true": true})[true > 0]
 
     truth = members.select("member", "vector", "copies").mapInPandas(count, "member long, true long").groupBy("member").agg(F.sum("true").alias("true"))
     found = links.groupBy(F.col("src").alias("member")).agg(F.sum("links").alias("found"))
-    true, met = truth.join(found, "member", "left").agg(F.sum("true"), F.sum(F.least("true", F.coalesce("found", F.lit(0))))).first()
-    return met / true if true else 1.0
+    share = F.least("true", F.coalesce("found", F.lit(0))) / F.col("true")
+    recall = truth.join(found, "member", "left").agg(F.avg(share)).first()[0]
+    return 1.0 if recall is None else recall
 
 
 def embedding_duplicates(

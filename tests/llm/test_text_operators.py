@@ -186,3 +186,12 @@ def test_embedding_links_are_found_among_hundreds_of_clusters(spark, monkeypatch
     table = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
     found = embeddings.embedding_duplicates(table, min_recall=0.0).agg(F.sum("n_links")).first()[0]
     assert found == true >= 2000
+
+
+def test_audit_of_embedding_links_sees_small_groups_beside_a_large_one(spark):
+    axes = np.eye(31)
+    large = axes[0] + np.random.default_rng(7).normal(size=(60, 31)) * 0.01
+    vectors = np.concatenate([large, axes[1:], axes[1:] + 0.1 * axes[0]]).tolist()
+    members = spark.createDataFrame([(i, v, 1) for i, v in enumerate(vectors)], "member long, vector array<double>, copies long")
+    links = spark.createDataFrame([(i, 59) for i in range(60)], "src long, links long")
+    assert embeddings.audited_recall(members, links, 0.95) == pytest.approx(0.5)
