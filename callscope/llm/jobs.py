@@ -7,13 +7,19 @@ Each job takes the session and the folder that holds ``documents``, ``pages``,
 from __future__ import annotations
 
 import os
+import zlib
+from collections.abc import Iterator
+from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from callscope.llm.embedding_duplicates import embedding_duplicates
 from callscope.llm.mixing import mix_sources
 from callscope.llm.near_duplicates import near_duplicates
+from callscope.llm.packing import pack_pieces, token_pieces
 from callscope.llm.quality_classifier import score_documents, train_quality_model
 from callscope.llm.quality_rules import quality_verdicts
 from callscope.llm.secrets import BASE_RULES, secret_spans, span_digest
@@ -97,3 +103,20 @@ def document_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of embeddings with a cosine of at least 0.95."""
     return embedding_duplicates(read_table(spark, tables_dir, "embeddings"))
+
+
+@F.arrow_udf(LongType())
+def ids_checksum(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """CRC-32 of each list of token ids, written as little-endian 32-bit numbers."""
+    for batch in batches:
+        ends = batch.offsets.to_numpy()
+        ids = memoryview(batch.values.to_numpy().astype("<u4"))
+        yield pa.array([zlib.crc32(ids[start:end]) for start, end in zip(ends, ends[1:])], pa.int64())
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's tokens packed into sequences of 2048: where each piece lies, and a checksum of its ids."""
+    tokenizer = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text()
+    pieces = token_pieces(read_table(spark, tables_dir, "documents").select("doc_id", "text"), tokenizer)
+    checked = pieces.withColumn("ids_crc32", ids_checksum("token_ids")).drop("token_ids")
+    return pack_pieces(checked).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
