@@ -6,6 +6,7 @@ Each job takes the session and the folder that holds ``documents``, ``pages``,
 
 from __future__ import annotations
 
+import hashlib
 import os
 import zlib
 from collections.abc import Iterator
@@ -23,8 +24,11 @@ from callscope.llm.packing import pack_pieces, token_pieces
 from callscope.llm.quality_classifier import score_documents, train_quality_model
 from callscope.llm.quality_rules import quality_verdicts
 from callscope.llm.secrets import BASE_RULES, secret_spans, span_digest
+from callscope.llm.staging import saved
 from callscope.llm.tokenizing import decoded, encode_texts, read_ranks
 from callscope.llm.url_filters import judge_urls
+from callscope.llm.vector_codes import encode_vectors, train_codebooks
+from callscope.operators.lookups import lookup
 from callscope.sources.tables import table_path
 
 # Host, path and verdict of the URL rules.
@@ -120,3 +124,19 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     pieces = token_pieces(read_table(spark, tables_dir, "documents").select("doc_id", "text"), tokenizer)
     checked = pieces.withColumn("ids_crc32", ids_checksum("token_ids")).drop("token_ids")
     return pack_pieces(checked).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding as eight indexes into codebooks of 16 entries, with its error and that of all with its label."""
+    rows = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding", "label")
+    codebooks = train_codebooks(rows)
+    numbers = ",".join(str(x) for book in codebooks for x in book.ravel())
+    coded = saved(encode_vectors(rows, codebooks).where("code IS NOT NULL").select("vec_id", "label", "code", "error"), "codes")
+    by_label = saved(coded.groupBy("label").agg(F.sum("error").alias("label_error"), F.count(F.lit(1)).alias("rows")), "label-errors")
+    return lookup(coded, by_label, "label", "rows").select(
+        "vec_id",
+        F.array_join(F.transform("code", lambda entry: F.lower(F.lpad(F.hex(entry), 2, "0"))), "").alias("code"),
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(numbers.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
