@@ -29,7 +29,7 @@ def usable(vector: Column) -> Column:
 def whole_numbers(vectors: pa.Array, parts: int) -> np.ndarray:
     """Vectors of one length as whole numbers, cut into ``parts``: an array of vector, part, component."""
     values = np.floor(vectors.flatten().to_numpy().astype(np.float64) * SCALE)
-    cut = values.reshape(len(vectors), parts, -1)
+    cut = values.reshape(len(vectors), parts, len(values) // (parts * max(len(vectors), 1)))
     if np.abs(values).max(initial=0) ** 2 * 4 * cut.shape[2] >= 2**63:
         raise ValueError("vector components are too large for exact distances")
     return cut.astype(np.int64)
@@ -69,7 +69,7 @@ def _sums(codebooks: list[np.ndarray]) -> Callable[[Iterator[pa.RecordBatch]], I
         totals = np.zeros((len(codebooks), entries, width + 1), np.int64)
         for batch in batches:
             cut = whole_numbers(batch.column(0), len(codebooks))
-            for part, book in enumerate(codebooks):
+            for part, book in enumerate(codebooks if len(cut) else []):
                 nearest, _ = nearest_entries(cut[:, part], book)
                 order = np.argsort(nearest, kind="stable")
                 used, starts, counts = np.unique(nearest[order], return_index=True, return_counts=True)
@@ -122,7 +122,7 @@ def encode_vectors(rows: DataFrame, codebooks: list[np.ndarray], embedding: str
             given = batch.is_valid().to_numpy(zero_copy_only=False)
             cut = whole_numbers(batch.drop_null(), len(codebooks))
             codes, errors = np.zeros((len(batch), len(codebooks)), np.int32), np.zeros(len(batch), np.int64)
-            for part, book in enumerate(codebooks):
+            for part, book in enumerate(codebooks if given.any() else []):
                 codes[given, part], distances = nearest_entries(cut[:, part], book)
                 errors[given] += distances
             ends = pa.array(np.arange(len(batch) + 1) * len(codebooks), pa.int32())
