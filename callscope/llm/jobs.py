@@ -114,7 +114,7 @@ def ids_checksum(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """CRC-32 of each list of token ids, written as little-endian 32-bit numbers."""
     for batch in batches:
         ends = batch.offsets.to_numpy()
-        ids = memoryview(batch.values.to_numpy().astype("<u4"))
+        ids = memoryview(batch.values.to_numpy().astype("<i4", copy=False))
         yield pa.array([zlib.crc32(ids[start:end]) for start, end in zip(ends, ends[1:])], pa.int64())
 
 

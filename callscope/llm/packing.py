@@ -41,7 +41,10 @@ def _encoder(tokenizer: str) -> WordEncoder:
 
 
 def cut(ids: pa.ListArray, end_id: int, capacity: int) -> pa.ListArray:
-    """The ids of each document and ``end_id``, cut into pieces; only the first piece may be below ``capacity`` if there are several."""
+    """The ids of each document and ``end_id``, cut into pieces with their start and length.
+
+    Only the first piece may be below ``capacity`` if there are several.
+    """
     lengths = np.diff(ids.offsets.to_numpy()) + 1
     ends = np.cumsum(lengths)
     closed = np.full(lengths.sum(), end_id, np.int32)
@@ -52,7 +55,10 @@ def cut(ids: pa.ListArray, end_id: int, capacity: int) -> pa.ListArray:
     starts = np.cumsum(counts) - counts
     before_end = np.repeat(starts + counts, counts) - np.arange(counts.sum()) - 1  # full pieces that follow in the document
     piece_ends = np.concatenate([[0], np.repeat(ends, counts) - before_end * capacity])
-    pieces = pa.ListArray.from_arrays(pa.array(piece_ends, pa.int32()), pa.array(closed))
+    sizes = np.diff(piece_ends)
+    cut_ids = pa.ListArray.from_arrays(pa.array(piece_ends, pa.int32()), pa.array(closed))
+    places = piece_ends[:-1] - np.repeat(ends - lengths, counts)
+    pieces = pa.StructArray.from_arrays([pa.array(places), pa.array(sizes), cut_ids], ["start", "length", "token_ids"])
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32()), pieces)
 
 
@@ -66,20 +72,16 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int = 0, capacity: int
     document has a piece.  An empty table gives an empty result.
     """
 
-    @F.arrow_udf("array<array<int>>")
+    @F.arrow_udf("array<struct<start: long, length: long, token_ids: array<int>>>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield cut(_encoder(tokenizer)(batch), end_id, capacity)
+            for ids in _encoder(tokenizer)(batch):
+                yield cut(ids, end_id, capacity)
 
     own = ["piece", "start", "length", "token_ids"]
-    kept = [docs[f"`{c}`"] for c in docs.columns if c not in (text, *own)]
-    pieces = docs.select(*kept, encode(docs[f"`{text}`"]).alias("token_ids"))
-    first, length = F.size(F.col("token_ids")[0]), F.size("_ids")
-    start = F.when(F.col("piece") == 0, 0).otherwise(F.col("_first") + (F.col("piece") - 1).cast("long") * capacity)
-    named = [f"`{c}`" for c in docs.columns if c not in (text, *own)]
-    return pieces.select(*named, first.alias("_first"), F.posexplode("token_ids").alias("piece", "_ids")).select(
-        *named, "piece", start.cast("long").alias("start"), length.cast("long").alias("length"), F.col("_ids").alias("token_ids")
-    )
+    kept = [f"`{c}`" for c in docs.columns if c not in (text, *own)]
+    pieces = docs.select(*kept, encode(F.col(text)).alias("pieces"))
+    return pieces.select(*kept, F.posexplode_outer("pieces").alias("piece", "cut")).select(*kept, "piece", *[F.col(f"cut.{c}") for c in own[1:]])
 
 
 def sequences_needed(counts: np.ndarray) -> int:

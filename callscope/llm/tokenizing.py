@@ -22,16 +22,21 @@ from pathlib import Path
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from callscope.llm.word_encoding import WordEncoder
+
 # The pattern that splits a text into pieces before merging: English
 # contractions, letters, digits, other signs, and white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Entries that each memo of a worker holds before it starts afresh.
-MEMO_ENTRIES = 400_000
+MEMO_ENTRIES = 100_000
+# Rows decoded at a time.
+DECODED_ROWS = 500
 
 
 class _Memo(dict):
@@ -49,13 +54,12 @@ class _Memo(dict):
 
 
 class BytePairCoder:
-    """Encodes and decodes texts by a vocabulary of merge ranks; the rank is the token's id."""
+    """Encodes texts by a vocabulary of merge ranks; the rank is the token's id."""
 
     def __init__(self, ranks: dict[bytes, int], split: str = SPLIT):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.pieces = regex.compile(split)
-        self.wide_gap = regex.compile(r" \s")
         self.automaton = ahocorasick.Automaton()
         for token in ranks:
             self.automaton.add_word(token.decode("latin-1"), len(token))
@@ -64,7 +68,6 @@ class BytePairCoder:
         self.accepts = _Memo(self.neighbours)
         self.left_edges = _Memo(lambda token: self.edge(token, 0))
         self.right_edges = _Memo(lambda token: self.edge(token, -1))
-        self.words = _Memo(lambda word: self.encode_part(" " + word))
 
     def merged(self, data: bytes, parts_left: int = 1) -> list[bytes]:
         """Tokens of ``data`` by definition: join the neighbours of lowest rank, the leftmost first.
@@ -137,28 +140,12 @@ class BytePairCoder:
                 length -= 1
         return path
 
-    def encode_part(self, part: str) -> bytes:
-        """Token ids of a part of a text that can be split into pieces by itself."""
+    def encode(self, text: str) -> array:
+        """Token ids of ``text``."""
         ids = array("i")
-        for piece in self.pieces.findall(part):
+        for piece in self.pieces.findall(text):
             ids.extend(self.encode_piece(piece.encode()))
-        return ids.tobytes()
-
-    def encode(self, text: str) -> bytes:
-        """Token ids of ``text`` as 32-bit integers in one byte string.
-
-        A piece always starts at a space before a visible character.  So unless
-        some space is followed by more white space, the text can be cut at its
-        spaces, and words seen before are looked up.
-        """
-        if self.wide_gap.search(text) or text.endswith(" "):
-            return self.encode_part(text)
-        first, *words = text.split(" ")
-        return self.encode_part(first) + b"".join(map(self.words.__getitem__, words))
-
-    def decode(self, ids: list[int]) -> bytes:
-        """The bytes that ``ids`` stand for."""
-        return b"".join(map(self.tokens.__getitem__, ids))
+        return ids
 
 
 def read_ranks(path: str) -> bytes:
@@ -166,26 +153,53 @@ def read_ranks(path: str) -> bytes:
     return Path(path).read_bytes()
 
 
+def parsed_ranks(rank_file: bytes) -> dict[bytes, int]:
+    """Rank of each token in the content of a rank file."""
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
+
+
 @lru_cache(maxsize=2)
 def coder(rank_file: bytes) -> BytePairCoder:
     """The coder for the content of a rank file, built once in each worker process."""
-    return BytePairCoder({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())})
+    return BytePairCoder(parsed_ranks(rank_file))
+
+
+@lru_cache(maxsize=2)
+def token_bytes(rank_file: bytes) -> pa.Array:
+    """The bytes of each token id, NULL for numbers that are no token."""
+    tokens = {rank: token for token, rank in parsed_ranks(rank_file).items()}
+    return pa.array(map(tokens.get, range(max(tokens) + 1)), pa.binary())
+
+
+def joined_tokens(ids: pa.ListArray, tokens: pa.Array) -> pa.Array:
+    """The bytes that each list of ids stands for; NULL for NULL.  An unknown id fails."""
+    found = tokens.take(ids.flatten())
+    if found.null_count:
+        raise KeyError("token id without a token")
+    lengths = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
+    lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *lengths]), pa.int32()), found)
+    return pc.if_else(ids.is_valid(), pc.binary_join(lists, b""), pa.scalar(None, pa.binary()))
+
+
+@lru_cache(maxsize=2)
+def word_encoder(rank_file: bytes) -> WordEncoder:
+    """Encodes batches by the coder for a rank file; keeps the words that a worker process has met."""
+    own = coder(rank_file)
+    return WordEncoder(lambda texts: map(own.encode, texts))
 
 
 def encode_texts(docs: DataFrame, rank_file: bytes, text: str = "text", ids: str = "token_ids") -> DataFrame:
     """``docs`` with the token ids of ``text`` in column ``ids``; NULL counts as empty and gives no ids.
 
     Special tokens in a text are ordinary text.  Rows are encoded one by one,
-    so any distribution of lengths or copies is fine.  A column named ``ids`` is replaced.
+    so any distribution of lengths or copies is fine.  A column named ``ids``
+    is replaced.  An empty table gives an empty result.
     """
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        own = coder(rank_file)
         for batch in batches:
-            found = [own.encode(t.as_py() or "") for t in batch]
-            ends = np.cumsum([0] + [len(f) // 4 for f in found])
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
+            yield from word_encoder(rank_file)(batch)
 
     return docs.withColumn(ids, encode(F.col(text)))
 
@@ -195,8 +209,8 @@ def decoded(ids: Column, rank_file: bytes) -> Column:
 
     @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        own = coder(rank_file)
         for batch in batches:
-            yield pa.array([own.decode(i.as_py()) if i.is_valid else None for i in batch], pa.binary())
+            for start in range(0, len(batch), DECODED_ROWS):
+                yield joined_tokens(batch[start : start + DECODED_ROWS], token_bytes(rank_file))
 
     return decode(ids)

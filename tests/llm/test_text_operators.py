@@ -94,6 +94,16 @@ def test_tokens_match_the_library(spark):
         assert own.accepts[a << 32 | b] == (own.merged(own.tokens[a] + own.tokens[b]) == [own.tokens[a], own.tokens[b]])
 
 
+def test_decoding_of_missing_and_unknown_ids(spark):
+    rank_file = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    ids = spark.createDataFrame([(0, None), (1, []), (2, [64, 65])], "n int, ids array<int>")
+    back = lambda table: [r.back for r in table.select("n", decoded(F.col("ids"), rank_file).alias("back")).orderBy("n").collect()]
+    assert back(ids) == [None, b"", b"ab"] and back(ids.limit(0)) == []
+    assert encode_texts(spark.createDataFrame([], "text string"), rank_file).count() == 0
+    with pytest.raises(Exception):
+        back(spark.createDataFrame([(0, [10**6])], "n int, ids array<int>"))
+
+
 def test_quality_rules_on_odd_and_plain_documents(spark):
     draw = random.Random(1)
     prose = lambda: " ".join("".join(draw.choice("abcdefgh") for _ in range(5)) for _ in range(80))
