@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from callscope.functions.periods import DEFAULT_AS_OF, month_ends
-from callscope.operators import activity, filters
+from callscope.operators import activity, filters, nowcast
 from callscope.session import ensure_utc
 from callscope.sources.tables import read_messages
 
@@ -54,6 +54,11 @@ def report_restatements(spark: SparkSession, tables_dir: str, as_of_dates=DEFAUL
     return activity.report_restatements(messages_table(spark, tables_dir), as_of_dates)
 
 
+def report_nowcast(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Known and expected calls of each caller in the month just ended."""
+    return nowcast.report_nowcast(messages_table(spark, tables_dir), as_of)
+
+
 def stage_counts(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Kept rows, calls per nested period and distinct callers, in one row."""
     return activity.stage_counts(messages_table(spark, tables_dir), as_of)
@@ -248,3 +253,16 @@ counted AS (
 )
 SELECT * FROM counted WHERE issued_30 <> current_30 OR issued_60 <> current_60 OR issued_90 <> current_90
 """
+
+REPORT_NOWCAST_SQL = """
+WITH m AS (
+  SELECT *, try_strptime(regexp_extract(export_file, '^[^_]*_([0-9]{8})', 1), '%Y%m%d')::DATE AS filed
+  FROM signal_messages WHERE aNumber IS NOT NULL AND contains(component, 'InitialDP')
+    AND date_ > DATE '2024-01-31' AND date_ <= DATE '2024-05-31'),
+c AS (SELECT aNumber, date_, DATE '2024-05-31' - date_ AS age, greatest(filed - date_, 0) AS delay FROM m WHERE filed <= DATE '2024-05-31'),
+q AS (SELECT d, coalesce(nullif(1 - count(*) FILTER (delay = d) / nullif(count(*) FILTER (delay <= d AND age >= d), 0), 0), 1) AS q
+      FROM c, range(1, 200) AS r(d) WHERE delay <= d AND age >= d GROUP BY d),
+a AS (SELECT age, coalesce(product(q), 1) AS arrived FROM (SELECT DISTINCT age FROM c) LEFT JOIN q ON d > age GROUP BY age)
+SELECT aNumber, count(*) AS known_calls, sum(1 / arrived) AS expected_calls
+FROM c JOIN a USING (age) WHERE date_ > DATE '2024-04-30' GROUP BY aNumber
+"""

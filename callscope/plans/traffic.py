@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from callscope.functions.periods import DEFAULT_AS_OF
-from callscope.operators import traffic
+from callscope.operators import sessions, traffic
 from callscope.plans.reports import messages_table
 
 
@@ -41,6 +41,11 @@ def caller_retention_cohorts(
     return traffic.caller_retention_cohorts(messages_table(spark, tables_dir), first_month, last_month)
 
 
+def calling_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Each caller's messages in sessions that end after a quiet gap."""
+    return sessions.calling_sessions(messages_table(spark, tables_dir), gap_minutes)
+
+
 def caller_first_last_call(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First and last call time and call count per caller."""
     return traffic.caller_first_last_call(messages_table(spark, tables_dir))
@@ -172,3 +177,15 @@ SELECT cohort, month, cohort_size, count(aNumber) AS active_callers, coalesce(su
 FROM sizes JOIN months ON month >= cohort LEFT JOIN (SELECT * FROM monthly JOIN firsts USING (aNumber)) USING (cohort, month)
 GROUP BY cohort, month, cohort_size
 """
+
+CALLING_SESSIONS_SQL = """
+WITH m AS (
+  SELECT *, CASE WHEN dateTime <= lag(dateTime) OVER w + INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS begins
+  FROM signal_messages WHERE aNumber IS NOT NULL AND dateTime IS NOT NULL
+  WINDOW w AS (PARTITION BY aNumber ORDER BY dateTime)),
+s AS (SELECT *, sum(begins) OVER (PARTITION BY aNumber ORDER BY dateTime) AS session FROM m)
+SELECT aNumber, min(dateTime) AS started_at, max(dateTime) AS ended_at, count(*) AS messages,
+       count(*) FILTER (contains(component, 'InitialDP')) AS calls,
+       count(DISTINCT bNumber) FILTER (contains(component, 'InitialDP')) AS called_numbers
+FROM s GROUP BY aNumber, session
+"""

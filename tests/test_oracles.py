@@ -16,6 +16,7 @@ CASES = [
     (reports.caller_activity_history, reports.CALLER_ACTIVITY_HISTORY_SQL),
     (reports.caller_activity_as_known, reports.CALLER_ACTIVITY_AS_KNOWN_SQL),
     (reports.report_restatements, reports.REPORT_RESTATEMENTS_SQL),
+    (reports.report_nowcast, reports.REPORT_NOWCAST_SQL),
     (reports.stage_counts, reports.STAGE_COUNTS_SQL),
     (reports.distinct_callers, reports.DISTINCT_CALLERS_SQL),
     (reports.calls_per_caller, reports.CALLS_PER_CALLER_SQL),
@@ -35,6 +36,7 @@ CASES = [
     (traffic.caller_monthly_calls, traffic.CALLER_MONTHLY_CALLS_SQL),
     (traffic.caller_month_over_month, traffic.CALLER_MONTH_OVER_MONTH_SQL),
     (traffic.caller_retention_cohorts, traffic.CALLER_RETENTION_COHORTS_SQL),
+    (traffic.calling_sessions, traffic.CALLING_SESSIONS_SQL),
     (traffic.caller_first_last_call, traffic.CALLER_FIRST_LAST_CALL_SQL),
     (traffic.called_number_fanout, traffic.CALLED_NUMBER_FANOUT_SQL),
     (traffic.top_called_numbers, traffic.TOP_CALLED_NUMBERS_SQL),
@@ -64,6 +66,12 @@ def test_job_matches_sql(spark, scale, job, sql):
     assert ok, why
 
 
+@pytest.mark.parametrize("job,sql", [c for c in CASES if c[0] in (reports.report_nowcast, traffic.calling_sessions)])
+def test_job_matches_sql_on_odd_tables(spark, job, sql):
+    ok, why = rows_equal(spark_rows(job(spark, tables_dir("odd")))[1], duckdb_rows(tables_dir("odd"), sql)[1])
+    assert ok, why
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_report_matches_sql_on_small_and_odd_tables(spark, scale):
     d = tables_dir(scale)
