@@ -1,29 +1,38 @@
 """Score documents by two classifiers that teach each other (co-training).
 
-One logistic regression sees the text, the other what is known about the page:
-its language, source and length.  Over several rounds each one labels the
-unlabelled documents it is sure about for the other.  Held-out labels then
-calibrate both and weigh them against each other, and all documents are scored
-with plain column expressions.
-
-The models are fitted on bounded samples, by default 20,000 labelled and 20,000
-unlabelled documents; everything else covers all documents.
+One classifier sees the text, the other what is known about the page: its
+language, source and length.  Over several rounds each one labels the
+documents it is sure about for the other, among all documents.  Held-out labels
+then calibrate both and weigh them against each other.
+
+Both are ridge regressions on the two classes.  Their coefficients follow from sums
+over the documents, so a round is one pass of Spark over the corpus, and the driver
+gets matrices whose size doesn't depend on it.  Only labelled documents are
+sampled, by default up to 10,000.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.feature import FeatureHasher, HashingTF
-from pyspark.ml.functions import vector_to_array
+import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callscope.llm.staging import UPPER, keeps_underscored
+from callscope.llm.staging import keeps_underscored
 
 # Buckets into which words, and languages and sources, are hashed.
-WORD_BUCKETS, PAGE_BUCKETS = 32, 64
+WORD_BUCKETS, PAGE_BUCKETS = 512, 64
+# Kinds of characters whose share counts: capitals, digits, and groups of signs.
+SIGNS = ["ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", "#*$%&|<>", "!?", ",.;:", "\n"]
+# Documents whose features are held at a time.
+ROWS = 1000
+# Labelled documents of each class that are needed at least.
+LEAST_LABELS = 8
 # Columns that scoring adds.
 SCORES = ["text_score", "page_score", "quality_score", "kept"]
 
@@ -36,39 +45,39 @@ class QualityModel(NamedTuple):
     combined: np.ndarray
 
 
-def with_views(docs: DataFrame, text: str, lang: str, source: str) -> DataFrame:
-    """``docs`` with ``_words`` (their number) and the features ``_text`` and ``_page`` as arrays."""
-    body = F.coalesce(F.col(text), F.lit(""))
-    length = F.greatest(F.length("_body"), F.lit(1))
-    share = lambda chars: 1 - F.length(F.translate("_body", chars, "")) / length
-    count = F.greatest(F.size("_list"), F.lit(1))
-    content = [
-        F.log1p(F.size("_list")),
-        F.size(F.array_distinct("_list")) / count,
-        F.length("_body") / count / 10,
-        share(UPPER),
-        share("#*$%&|<>"),
-        share("!?"),
-        share("0123456789"),
-        share(",.;:"),
-        share("\n"),
-    ]
-    words = F.filter(F.split("_body", r"[\x20\x09-\x0D]+"), lambda w: w != "")
-    listed = docs.withColumn("_body", body).withColumn("_list", words)
-    listed = listed.withColumns({"_lang": F.col(lang).cast("string"), "_source": F.col(source).cast("string")})
-    hashed = HashingTF(inputCol="_list", outputCol="_hashed", numFeatures=WORD_BUCKETS).transform(listed)
-    paged = FeatureHasher(inputCols=["_lang", "_source"], outputCol="_kind", numFeatures=PAGE_BUCKETS).transform(hashed)
-    size = F.log1p(F.length("_body")) / 10
-    return paged.select(
-        *docs.columns,
-        F.size("_list").alias("_words"),
-        F.concat(F.array(*content), F.transform(vector_to_array("_hashed"), lambda x: x / count)).alias("_text"),
-        F.concat(vector_to_array("_kind"), F.array(size, size * size)).alias("_page"),
-    )
+def _buckets(values: pa.Array, buckets: int) -> np.ndarray:
+    """A bucket for each string, by its hash."""
+    coded = values.dictionary_encode()
+    hashes = np.fromiter((xxhash.xxh3_64_intdigest(v or "") for v in coded.dictionary.to_pylist()), np.uint64, len(coded.dictionary))
+    return (hashes % np.uint64(buckets)).astype(np.int64)[coded.indices.to_numpy()]
 
 
-def _logit(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    return x @ weights[:-1] + weights[-1]
+def views(texts: pa.Array, langs: pa.Array, sources: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Number of words, and features of text and page, of each document; the last feature is always 1."""
+    texts = texts.fill_null("")
+    size = len(texts)
+    split = pc.ascii_split_whitespace(texts)
+    owner, words = pc.list_parent_indices(split).to_numpy(), split.flatten()
+    real = pc.not_equal(words, "")
+    owner, words = owner[real.to_numpy(zero_copy_only=False)], words.filter(real)
+    counts = np.bincount(owner, minlength=size)
+    per_word = 1 / np.maximum(counts, 1)[:, None]
+    hashed = np.bincount(owner * WORD_BUCKETS + _buckets(words, WORD_BUCKETS), minlength=size * WORD_BUCKETS).reshape(size, WORD_BUCKETS)
+    characters = pc.utf8_length(texts).to_numpy()
+    letters = np.frombuffer("".join(texts.to_pylist()).encode(), np.uint8)
+    ends = np.cumsum(pc.binary_length(texts).to_numpy())
+    shares = []
+    for signs in SIGNS:
+        seen = np.concatenate([[0], np.cumsum(np.isin(letters, np.frombuffer(signs.encode(), np.uint8)))])
+        shares.append(np.diff(seen[np.concatenate([[0], ends])]) / np.maximum(characters, 1))
+    filled = (hashed > 0).sum(axis=1) * per_word[:, 0]
+    content = np.column_stack([np.log1p(counts), filled, characters * per_word[:, 0] / 10, *shares, hashed * per_word, np.ones(size)])
+    page = np.zeros((size, PAGE_BUCKETS))
+    for name, column in (("lang", langs), ("source", sources)):
+        named = pc.binary_join_element_wise(name, column.fill_null("\0"), "=")
+        np.add.at(page, (np.arange(size), _buckets(named, PAGE_BUCKETS)), 1)
+    length = np.log1p(characters) / 10
+    return counts, content.astype(np.float32), np.column_stack([page, length, length**2, np.ones(size)]).astype(np.float32)
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0, rounds: int = 25) -> np.ndarray:
@@ -91,72 +100,116 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0, rounds: int =
     return weights
 
 
-def co_train(
-    text: np.ndarray, page: np.ndarray, label: np.ndarray, pool_text: np.ndarray, pool_page: np.ndarray, rounds: int = 3, sure: float = 0.97
-) -> QualityModel:
-    """Fit both views on labelled rows and on the pool rows of which the other view is sure.
+def sums(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """What a regression of ``y`` on features ``x`` needs: products of the features, and of features and ``y``."""
+    return np.column_stack([x.T @ x, x.T @ y.astype(x.dtype)]).astype(np.float64)
+
+
+def fit_ridge(total: np.ndarray) -> np.ndarray:
+    """Regression from :func:`sums`, the constant last; the fewer rows for a feature, the stronger the penalty."""
+    products, aims = total[:, :-1], total[:, -1]
+    rows = products[-1, -1]
+    mean = products[-1] / rows
+    spread = products[:-1, :-1] / rows - np.outer(mean[:-1], mean[:-1])
+    variance = np.maximum(np.diag(spread), 0)
+    penalty = np.where(variance > 1e-12, variance * len(total) / rows, 1.0)
+    weights = np.linalg.solve(spread + np.diag(penalty), aims[:-1] / rows - mean[:-1] * aims[-1] / rows)
+    return np.append(weights, aims[-1] / rows - mean[:-1] @ weights)
+
+
+def calibrated(weights: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """``weights`` scaled so that features times weights are the logit of class 1 on rows not trained on."""
+    slope, constant = fit_logistic((x @ weights)[:, None], y)
+    weights = weights * slope
+    weights[-1] += constant
+    return weights
+
+
+def _lessons(models: list[np.ndarray], sure: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Sums for each view over the documents of which the other view is sure."""
+        totals = [np.zeros((len(m), len(m) + 1)) for m in models]
+        for batch in batches:
+            for start in range(0, len(batch), ROWS):
+                counts, *both = views(*batch.slice(start, ROWS).columns)
+                logits = [x @ m for x, m in zip(both, models)]
+                for total, x, logit in zip(totals, both, logits[::-1]):
+                    chosen = (np.abs(logit) >= np.log(sure / (1 - sure))) & (counts > 0)
+                    total += sums(x[chosen], np.sign(logit[chosen]))
+        yield pa.RecordBatch.from_arrays([pa.array([0, 1]), pa.array([t.ravel() for t in totals])], ["view", "total"])
+
+    return run
 
-    A view is sure if its probability, calibrated on every fourth labelled row,
-    is at least ``sure`` for either class.  These held-out rows also fit the
-    combined score and are never trained on.
-    """
-    held = np.arange(len(label)) % 4 == 3
-    views, pools = (text, page), (pool_text, pool_page)
-    models = [fit_logistic(v[~held], label[~held]) for v in views]
-    for _ in range(rounds):
-        lessons = []
-        for view, pool, model in zip(views, pools, models):
-            calibration = fit_logistic(_logit(view[held], model)[:, None], label[held])
-            p = 1 / (1 + np.exp(-np.clip(_logit(_logit(pool, model)[:, None], calibration), -30, 30)))
-            lessons.append((np.maximum(p, 1 - p) >= sure, (p > 0.5).astype(float)))
-        models = [
-            fit_logistic(np.concatenate([view[~held], pool[chosen]]), np.concatenate([label[~held], taught[chosen]]))
-            for view, pool, (chosen, taught) in zip(views, pools, lessons[::-1])
-        ]
-    logits = np.column_stack([_logit(view[held], model) for view, model in zip(views, models)])
-    return QualityModel(*models, fit_logistic(logits, label[held]))
+
+def _united(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sums of several tasks added up."""
+    totals: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for view, total in zip(batch["view"].to_pylist(), batch["total"]):
+            totals[view] = totals.get(view, 0) + total.values.to_numpy()
+    yield pa.RecordBatch.from_arrays([pa.array(list(totals), pa.int64()), pa.array(list(totals.values()), pa.list_(pa.float64()))], ["view", "total"])
 
 
 def train_quality_model(
     docs: DataFrame,
     labels: DataFrame,
-    max_labelled: int = 20_000,
-    max_pool: int = 20_000,
+    max_labelled: int = 10_000,
+    rounds: int = 2,
+    sure: float = 0.97,
+    needs_labels: bool = True,
     doc_id: str = "doc_id",
     text: str = "text",
     lang: str = "lang",
     source: str = "source",
     label: str = "quality",
 ) -> QualityModel | None:
-    """Co-train on samples drawn by a hash of the id; ``None`` if the labels don't hold both classes several times."""
+    """Co-train on a sample of labelled documents, drawn by a hash of the id, and on all others.
+
+    A view is sure of a document if its probability, calibrated on every fourth labelled
+    document, is at least ``sure`` for either class.  These held-out documents also
+    fit the combined score and are never trained on.  Fails if the labels hold fewer
+    than eight documents of a class; with ``needs_labels=False`` there is no model then (``None``).
+    """
     known = labels.where(F.col(label).isNotNull()).groupBy(F.col("doc_id").alias("_labelled")).agg(F.max(label).alias("_label"))
-    ids = docs.select(F.col(doc_id).alias("_id")).join(known, F.col("_id") == F.col("_labelled"), "left")
-    order = F.xxhash64("_id")
-    chosen = ids.where("_label IS NOT NULL").orderBy(order, "_id").limit(max_labelled).union(
-        ids.where("_label IS NULL").orderBy(order, "_id").limit(max_pool)
-    )
-    sample = docs.select(doc_id, text, lang, source).join(
-        F.broadcast(chosen.select(F.col("_id"), "_label").distinct()), F.col(doc_id) == F.col("_id")
-    )
-    rows = with_views(sample, text, lang, source).where("_words > 0").select("_id", "_label", "_text", "_page").toArrow().to_pandas()
-    rows = rows.sort_values("_id", key=lambda i: i * 0x9E3779B1 % 2**31, ignore_index=True)
-    taught, pool = rows[rows["_label"].notna()], rows[rows["_label"].isna()]
-    y = taught["_label"].to_numpy(float)
-    if min((y > 0).sum(), (y <= 0).sum()) < 8:
-        return None
-    table = lambda frame, view, like: np.stack(frame[view].to_list()) if len(frame) else np.empty((0, len(like)))
-    first = taught.iloc[0]
-    return co_train(
-        *(table(taught, v, first[v]) for v in ("_text", "_page")),
-        (y > 0).astype(float),
-        *(table(pool, v, first[v]) for v in ("_text", "_page")),
-    )
+    plain = ["text", "lang", "source"]
+    given = docs.select(F.col(doc_id).alias("_id"), *[F.col(c).cast("string").alias(name) for c, name in zip((text, lang, source), plain)])
+    ids = given.select("_id").distinct().join(known, F.col("_id") == F.col("_labelled"))
+    chosen = F.broadcast(ids.orderBy(F.xxhash64("_id"), "_id").limit(max_labelled).select("_id", "_label"))
+    kind = "_id string, _label double, counts long, content array<float>, page array<float>"
 
+    def featured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), ROWS):
+                part = batch.slice(start, ROWS)
+                counts, content, page = views(*part.columns[2:])
+                yield pa.RecordBatch.from_arrays([*part.columns[:2], pa.array(counts), pa.array(list(content)), pa.array(list(page))], names)
 
-def _weighted(features: str, weights: np.ndarray) -> Column:
-    """The logit of a view: weighted features plus the constant."""
-    products = F.zip_with(features, F.array(*[F.lit(float(w)) for w in weights[:-1]]), lambda x, w: x * w)
-    return F.aggregate(products, F.lit(float(weights[-1])), lambda total, x: total + x)
+    names = [c.split()[0] for c in kind.split(", ")]
+    labelled = given.join(chosen, "_id").select(F.col("_id").cast("string"), F.col("_label").cast("double"), *plain)
+    rows = labelled.mapInArrow(featured, kind).where("counts > 0").toArrow().sort_by("_id").combine_chunks()
+    y = (rows["_label"].to_numpy() > 0).astype(float)
+    if min(y.sum(), (1 - y).sum()) < LEAST_LABELS:
+        if needs_labels:
+            raise ValueError(f"at least {LEAST_LABELS} labelled documents of each class are needed")
+        return None
+    held = np.fromiter((xxhash.xxh3_64_intdigest(i) % 4 == 3 for i in rows["_id"].to_pylist()), bool, len(y))
+    both = [pc.list_flatten(rows[c]).to_numpy().reshape(len(y), -1) for c in ("content", "page")]
+    taught = [sums(x[~held], 2 * y[~held] - 1) for x in both]
+    fitted = lambda totals: [calibrated(fit_ridge(t), x[held], y[held]) for t, x in zip(totals, both)]
+    models = fitted(taught)
+    for _ in range(rounds):
+        others = given.join(chosen, "_id", "left_anti").select(*plain)
+        lessons = others.mapInArrow(_lessons(models, sure), "view long, total array<double>")
+        # Added up in a few tasks, so that the driver gets two matrices of each view, however many tasks there were.
+        for tasks in (64, 2):
+            lessons = lessons.repartition(tasks).mapInArrow(_united, "view long, total array<double>")
+        found = lessons.toArrow()
+        totals = [t.copy() for t in taught]
+        for view, total in zip(found["view"].to_pylist(), found["total"]):
+            totals[view] += total.values.to_numpy().reshape(totals[view].shape)
+        models = fitted(totals)
+    logits = np.column_stack([x[held] @ m for x, m in zip(both, models)])
+    return QualityModel(*models, fit_logistic(logits, y[held]))
 
 
 @keeps_underscored
@@ -175,20 +228,26 @@ def score_documents(
         blank = {c: F.lit(None).cast("double") for c in new[:3]}
         return plain.withColumns(blank | {"kept": F.coalesce(F.col(text), F.lit("")).rlike(r"[^\x20\x09-\x0D]")})
     sigmoid = lambda x: 1 / (1 + F.exp(-x))
-    viewed = with_views(plain, text, lang, source).withColumns(
-        {"_text_logit": _weighted("_text", model.text), "_page_logit": _weighted("_page", model.page)}
-    )
+
+    @F.arrow_udf("struct<words: long, text: double, page: double>")
+    def logits(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for start in range(0, len(batch[0]), ROWS):
+                counts, content, page = views(*(column[start : start + ROWS] for column in batch))
+                by_view = [pa.array((x @ w).astype(np.float64)) for x, w in ((content, model.text), (page, model.page))]
+                yield pa.StructArray.from_arrays([pa.array(counts), *by_view], ["words", "text", "page"])
+
+    judged = plain.withColumn("_logits", logits(F.col(text), F.col(lang).cast("string"), F.col(source).cast("string")))
     by_text, by_page, constant = map(float, model.combined)
-    total = F.col("_text_logit") * by_text + F.col("_page_logit") * by_page + constant
-    spoken = F.col("_words") > 0
-    scores = F.struct(
-        sigmoid(F.col("_text_logit")).alias("text_score"),
-        sigmoid(F.col("_page_logit")).alias("page_score"),
+    total = F.col("_logits.text") * by_text + F.col("_logits.page") * by_page + constant
+    spoken = F.col("_logits.words") > 0
+    return judged.select(
+        *plain.columns,
+        sigmoid(F.col("_logits.text")).alias("text_score"),
+        sigmoid(F.col("_logits.page")).alias("page_score"),
         F.when(spoken, sigmoid(total)).otherwise(0.0).alias("quality_score"),
         (spoken & (sigmoid(total) >= keep_from)).alias("kept"),
     )
-    # Inlined, so that a filter on the scores doesn't compute the features a second time.
-    return viewed.select(*plain.columns, F.inline(F.array(scores)))
 
 
 def good_documents(docs: DataFrame, model: QualityModel | None, **options) -> DataFrame:

@@ -158,11 +158,35 @@ def test_classifier_on_held_out_labels(spark):
 
 def test_classifier_without_labels_or_texts(spark):
     docs = spark.createDataFrame([(1, None, None, None, 0), (2, "some words", "en", "s", 0)], "doc_id long, text string, lang string, source string, kept int")
-    model = train_quality_model(docs, spark.createDataFrame([(1, None)], "doc_id long, quality int"))
+    labels = spark.createDataFrame([(1, None)], "doc_id long, quality int")
+    with pytest.raises(ValueError, match="labelled documents"):
+        train_quality_model(docs, labels)
+    model = train_quality_model(docs, labels, needs_labels=False)
     assert model is None
     assert {r.doc_id: r.kept for r in score_documents(docs, model).collect()} == {1: False, 2: True}
 
 
+def test_classifier_learns_words_and_uses_all_unlabelled_documents(spark):
+    draw = random.Random(9)
+    # Made-up texts of one length and shape that differ in their words only, and sources that tell them apart almost always; ids are text.
+    shared, plain, junk = ([f"{draw.randrange(10**5, 10**6)}" for _ in range(n)] for n in (200, 150, 150))
+    bad = lambda i: i % 4 == 0
+    prose = lambda own: " ".join(draw.choice(own if draw.random() < 0.12 else shared) for _ in range(60))
+    rows = [(f"d{i}", prose(junk if bad(i) else plain), "en", "b" if bad(i) != (i % 197 == 0) else "g") for i in range(6000)]
+    docs = spark.createDataFrame([*rows, (None, None, None, None), ("e", "", "en", "s"), rows[0]], "doc_id string, text string, lang string, source string")
+    labels = spark.createDataFrame([(f"d{i}", int(not bad(i))) for i in range(200)], "doc_id string, quality int")
+
+    def right_by_text(model):
+        judged = score_documents(docs, model).where("length(text) > 0").select("doc_id", "text_score").collect()
+        assert len(judged) == 6001
+        return np.mean([(r.text_score < 0.5) == bad(int(r.doc_id[1:])) for r in judged])
+
+    together = right_by_text(train_quality_model(docs, labels, sure=0.85))
+    alone = right_by_text(train_quality_model(docs, labels, rounds=0))
+    assert together > 0.95 and 1 - together < (1 - alone) / 2
+    assert score_documents(docs.limit(0), model).count() == 0
+
+
 @pytest.mark.parametrize("block", [embeddings.BLOCK, 40])
 def test_embedding_links_match_all_pairs(spark, monkeypatch, block):
     monkeypatch.setattr(embeddings, "BLOCK", block)
