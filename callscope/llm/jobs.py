@@ -27,7 +27,7 @@ from callscope.llm.secrets import BASE_RULES, secret_spans, span_digest
 from callscope.llm.staging import saved
 from callscope.llm.tokenizing import decoded, encode_texts, read_ranks
 from callscope.llm.url_filters import judge_urls
-from callscope.llm.vector_codes import encode_vectors, train_codebooks
+from callscope.llm.vector_codes import encode_vectors, train_codebooks, usable
 from callscope.operators.lookups import lookup
 from callscope.sources.tables import table_path
 
@@ -128,10 +128,10 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every embedding as eight indexes into codebooks of 16 entries, with its error and that of all with its label."""
-    rows = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding", "label")
+    rows = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding", "label").where(usable(F.col("embedding")))
     codebooks = train_codebooks(rows)
     numbers = ",".join(str(x) for book in codebooks for x in book.ravel())
-    coded = saved(encode_vectors(rows, codebooks).where("code IS NOT NULL").select("vec_id", "label", "code", "error"), "codes")
+    coded = saved(encode_vectors(rows, codebooks).select("vec_id", "label", "code", "error"), "codes")
     by_label = saved(coded.groupBy("label").agg(F.sum("error").alias("label_error"), F.count(F.lit(1)).alias("rows")), "label-errors")
     return lookup(coded, by_label, "label", "rows").select(
         "vec_id",

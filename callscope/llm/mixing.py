@@ -36,6 +36,20 @@ def sampling_key(weight: Column, *identity: Column, seed: int = 17) -> Column:
     return -F.log(u) / weight
 
 
+def weight_levels(sized: DataFrame) -> DataFrame:
+    """``source, levels``: how many rows of a source have about each weight, in steps of a quarter of its binary logarithm."""
+    level = F.round(F.log2("weight") * 4)
+    counts = sized.groupBy("source", level.alias("_level")).agg(F.count(F.lit(1)).alias("_rows"))
+    pairs = F.struct(F.pow(F.lit(2.0), F.col("_level") / 4).alias("weight"), F.col("_rows").alias("rows"))
+    return counts.groupBy("source").agg(F.array_sort(F.collect_list(pairs)).alias("levels"))
+
+
+def expected_rank(key: Column, levels: Column, rows: Column) -> Column:
+    """Share of a source's rows expected to have a smaller key; it never falls as the key grows."""
+    below = lambda total, level: total + level["rows"] * (1 - F.exp(-key * level["weight"]))
+    return F.aggregate(levels, F.lit(0.0), below) / rows
+
+
 def source_targets(
     sized: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, max_epochs: int = 2
 ) -> DataFrame:
@@ -98,7 +112,7 @@ def mix_sources(
     after the other.
 
     A source is never sorted in one task: the key range is cut into slices of
-    about ``SLICE_ROWS`` rows, slices are summed first, and each is sorted by
+    about ``SLICE_ROWS`` rows, whatever their weights, slices are summed first, and each is sorted by
     itself with the sum of the earlier slices carried in.
     """
     quality = prose_weight(F.col(text)) if quality is None else quality
@@ -108,6 +122,7 @@ def mix_sources(
             F.col(doc_id).alias("doc_id"),
             F.col(source).alias("source"),
             word_count(F.col(text)).alias("size"),
+            weight.alias("weight"),
             sampling_key(weight, F.col(doc_id)).alias("sampling_key"),
         ),
         "mix-sizes",
@@ -116,15 +131,18 @@ def mix_sources(
         F.col("source").alias("_source"),
         "source_size",
         "target",
-        F.ceil(F.col("source_rows") / SLICE_ROWS).alias("_slices"),
+        "source_rows",
         F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size")))
         .otherwise(F.lit(0))
         .alias("epochs"),
     )
+    levels = weight_levels(sized).withColumnRenamed("source", "_levels_of")
+    known = targets.join(levels, F.col("_source").eqNullSafe(F.col("_levels_of")))
+    rank = expected_rank(F.col("sampling_key"), F.col("levels"), F.col("source_rows"))
     sliced = (
-        sized.join(targets, F.col("source").eqNullSafe(F.col("_source")))
-        .drop("_source")
-        .withColumn("_slice", F.floor((1 - F.exp(-F.col("sampling_key"))) * F.col("_slices")))
+        sized.join(known, F.col("source").eqNullSafe(F.col("_source")))
+        .withColumn("_slice", F.floor(rank * F.ceil(F.col("source_rows") / SLICE_ROWS)))
+        .drop("_source", "_levels_of", "levels", "weight")
     )
     slices = sliced.groupBy("source", "_slice").agg(F.sum("size").alias("_words"))
     earlier = Window.partitionBy("source").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)

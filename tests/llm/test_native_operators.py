@@ -1,5 +1,6 @@
 """Operators made of column expressions, compared with plain Python on small made-up rows."""
 
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -7,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from callscope.llm.chat import chat_examples, conversation_digests, read_examples
-from callscope.llm.mixing import mix_sources, mixed_documents
+from callscope.llm.mixing import expected_rank, mix_sources, mixed_documents, sampling_key, weight_levels
 from callscope.llm.secrets import RULES, redact_secrets, secret_spans, trigram_query
 from callscope.llm.url_filters import judge_urls
 from callscope.llm.warc_revisits import canonical_url, resolve_revisits
@@ -90,6 +91,17 @@ def test_mix_meets_targets(spark):
     assert max(copies.values()) <= 2 and copies[5000] == 1
 
 
+def test_slices_are_even_whatever_the_weights(spark):
+    weight = F.when(F.col("id") % 3 == 0, 1.0).when(F.col("id") % 3 == 1, 0.08).otherwise(0.3 + F.col("id") / 90_000)
+    rows = spark.range(60_000).select(F.lit("s").alias("source"), weight.alias("weight"), sampling_key(weight, F.col("id")).alias("key"))
+    levels = weight_levels(rows).withColumnRenamed("source", "_of")
+    rank = expected_rank(F.col("key"), F.col("levels"), F.lit(60_000))
+    ranked = rows.crossJoin(levels).select("key", rank.alias("rank"))
+    sizes = [r["count"] for r in ranked.groupBy(F.floor(F.col("rank") * 20)).count().collect()]
+    assert len(sizes) == 20 and max(sizes) < 3600 and min(sizes) > 2400
+    assert ranked.orderBy("key").select("rank").toPandas()["rank"].is_monotonic_increasing
+
+
 def test_better_documents_are_drawn_more_often(spark):
     rows = [(i, "word " * 20, "a", i % 2) for i in range(4000)] + [(9000, "word " * 400_000, "b", 1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, good int")
@@ -138,6 +150,26 @@ def test_urls_are_judged_by_the_longest_rule(spark):
     assert {r.verdict for r in judge_urls(pages, table.limit(0)).collect()} == {"allow"}
 
 
+def test_thousands_of_rules_with_many_path_lengths(spark):
+    draw = random.Random(6)
+    hosts = ["org", "a.org", "b.a.org", "c.com", *(f"h{i}.net" for i in range(200))]
+    path = lambda: "/" + "".join(draw.choice("ab/") for _ in range(draw.randint(0, 90) if draw.random() < 0.2 else draw.randint(0, 4)))
+    rules = {(draw.choice(hosts), path()): draw.choice(["allow", "block"]) for _ in range(5000)}
+    urls = ["http://" + draw.choice(["", "www."]) + draw.choice([*hosts, "a.org", "d.com"]) + path() + "bb" for _ in range(1500)]
+    urls += [f"http://{host}{start}x" for host, start in draw.sample(sorted(rules), 500)]
+
+    def judged(url):
+        host, _, rest = url[7:].partition("/")
+        names = host.split(".")
+        fitting = [(".".join(names[i:]), ("/" + rest)[:end]) for i in range(len(names)) for end in range(len(rest) + 2)]
+        best = max((r for r in fitting if r in rules), key=lambda r: (len(r[0] + r[1]), len(r[0])), default=None)
+        return ("".join(best), rules[best]) if best else (None, "allow")
+
+    table = spark.createDataFrame([(*rule, verdict) for rule, verdict in rules.items()], "host string, path string, verdict string")
+    got = judge_urls(spark.createDataFrame([(u,) for u in urls], "url string"), table).collect()
+    assert len(got) == len(urls) and all((r.rule, r.verdict) == judged(r.url) for r in got)
+
+
 def test_revisits_take_the_latest_agreeing_response(spark):
     rows = [
         (1, "response", "http://A.example/x?b=1&a=2#top", "2024-01-01 00:00:00", 200, {"ETag": '"one"', "Content-Length": "9", "Age": "1"}, "old"),
