@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from callscope.functions.calls import is_call
 from callscope.functions.lines import file_date, parse_integer_text
-from callscope.functions.periods import DEFAULT_AS_OF
+from callscope.functions.periods import DEFAULT_AS_OF, boundary
 from callscope.operators.activity import lapsed_callers, new_callers
 from callscope.operators.filters import calls_contains, period_calls
 from callscope.operators.quality import row_digest
@@ -84,3 +85,29 @@ def number_change_matches(messages: DataFrame, as_of=DEFAULT_AS_OF, service_size
     return shared.groupBy("new_number").agg(best.alias("_best")).select(
         "new_number", "_best.old_number", (-F.col("_best.missing")).alias("shared_contacts"), (-F.col("_best.distance")).alias("similarity")
     )
+
+
+def numbers_free_for_reuse(messages: DataFrame, as_of=DEFAULT_AS_OF, months: int = 3) -> DataFrame:
+    """Numbers whose own messages all lie ``months`` months or more before ``as_of``, and whether they are still called.
+
+    All spellings of a number are one integer.  Each message counts for its
+    caller and for the number called, in one aggregation.  Returns ``number,
+    last_active, recent_calls, free``; a number may go to a new customer
+    (``free``) if nobody has called it since.
+    """
+    recent = F.coalesce(F.col("date_") > F.lit(boundary(as_of, months)), F.lit(False))
+    own = F.struct(parse_integer_text(F.col("aNumber")).alias("number"), F.lit(True).alias("own"))
+    other = F.struct(parse_integer_text(F.col("bNumber")).alias("number"), F.lit(False).alias("own"))
+    return (
+        messages.select("date_", recent.alias("recent"), is_call().alias("call"), F.inline(F.array(own, other)))
+        .where("number IS NOT NULL AND (own OR (recent AND call))")
+        .groupBy("number")
+        .agg(
+            F.max(F.when(F.col("own"), F.col("date_"))).alias("last_active"),
+            F.count_if(~F.col("own")).alias("recent_calls"),
+            F.bool_or("own").alias("owned"),
+            F.bool_or(F.col("own") & F.col("recent")).alias("active"),
+        )
+        .where("owned AND NOT active")
+        .select("number", "last_active", "recent_calls", (F.col("recent_calls") == 0).alias("free"))
+    )

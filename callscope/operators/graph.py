@@ -27,7 +27,7 @@ def call_edges(messages: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     )
 
 
-def _stored(df: DataFrame, name: str) -> tuple[DataFrame, str]:
+def stored(df: DataFrame, name: str) -> tuple[DataFrame, str]:
     """``df`` written below the shared checkpoint folder and read again, and its path.
 
     Each round reads the previous round's table more than once, so without a
@@ -55,9 +55,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     spark = edges.sparkSession
     pairs = edges.select("src", "dst").where("src IS NOT NULL AND dst IS NOT NULL")
     both_ways = pairs.select(F.explode(F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst")))).alias("e"))
-    undirected, edges_path = _stored(both_ways.select("e.*").distinct(), "edges")
+    undirected, edges_path = stored(both_ways.select("e.*").distinct(), "edges")
     vertices = undirected.select(F.col("src").alias("number")).distinct()
-    labels, path = _stored(vertices.select("number", F.col("number").alias("component")), "labels")
+    labels, path = stored(vertices.select("number", F.col("number").alias("component")), "labels")
     moved = True
     while moved:
         offers = undirected.join(labels, F.col("src") == F.col("number")).groupBy(F.col("dst").alias("_to")).agg(
@@ -73,7 +73,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
         above = hooked.select(F.col("number").alias("_parent"), F.col("_best").alias("_top"))
         jumped = hooked.join(above, F.col("_best") == F.col("_parent")).select("number", F.col("_top").alias("component"), "_before")
-        labels, new_path = _stored(jumped, "labels")
+        labels, new_path = stored(jumped, "labels")
         moved = bool(labels.where("component <> _before").take(1))
         labels = labels.drop("_before")
         remove_own_path(spark, path)
@@ -101,14 +101,14 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_ro
     """
     spark = edges.sparkSession
     out_weight = edges.groupBy(F.col("src").alias("_from")).agg(F.sum("w").alias("_W"))
-    links, links_path = _stored(
+    links, links_path = stored(
         edges.join(out_weight, F.col("src") == F.col("_from")).select("src", "dst", (F.col("w") / F.col("_W")).alias("p")), "links"
     )
     vertices = edges.select(F.col("src").alias("number")).union(edges.select("dst")).distinct()
     first = vertices.join(out_weight, F.col("number") == F.col("_from"), "left").select(
         "number", F.col("_from").isNotNull().alias("has_out")
     )
-    scores, path = _stored(first, "scores")
+    scores, path = stored(first, "scores")
     n, n_dangling = scores.agg(F.count(F.lit(1)), F.count_if(~F.col("has_out"))).first()
     scores = scores.withColumn("score", F.lit(1.0) / F.lit(float(max(n, 1))))
     dangling, change = n_dangling / max(n, 1), float(n > 0)
@@ -127,7 +127,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_ro
             (F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("score"),
             F.col("score").alias("_old"),
         )
-        scores, new_path = _stored(new, "scores")
+        scores, new_path = stored(new, "scores")
         change, dangling = scores.agg(
             F.max(F.abs(F.col("score") - F.col("_old"))),
             F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("score"))), F.lit(0.0)),

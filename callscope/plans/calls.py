@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from callscope.functions.periods import DEFAULT_AS_OF
 from callscope.functions.pseudonyms import pseudonym, pseudonym_key
-from callscope.operators import calls
+from callscope.operators import anonymity, calls
 from callscope.plans.reports import messages_table
 
 
@@ -31,6 +31,16 @@ def number_change_matches(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS
     return calls.number_change_matches(messages_table(spark, tables_dir), as_of)
 
 
+def numbers_free_for_reuse(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Numbers that customers have given up, and whether anybody still calls them."""
+    return calls.numbers_free_for_reuse(messages_table(spark, tables_dir), as_of)
+
+
+def anonymous_caller_groups(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, k: int = 10) -> DataFrame:
+    """How callers differ in their use, in groups of at least ``k`` callers, for publication."""
+    return anonymity.anonymous_caller_groups(messages_table(spark, tables_dir), as_of, k)
+
+
 def pseudonymised_export(spark: SparkSession, tables_dir: str, copy_path: str, key_path: str) -> DataFrame:
     """Write a copy of all messages with pseudonyms for numbers to ``copy_path``, which must be new.
 
@@ -80,3 +90,15 @@ rated AS (SELECT p.*, p.shared_contacts::DOUBLE / (s.n + t.n - p.shared_contacts
 SELECT new_number, old_number, shared_contacts, similarity FROM rated
 QUALIFY row_number() OVER (PARTITION BY new_number ORDER BY similarity DESC, shared_contacts DESC, old_number) = 1
 """
+
+NUMBERS_FREE_FOR_REUSE_SQL = r"""
+WITH m AS (
+  SELECT date_, coalesce(date_ > DATE '2024-02-29', false) AS recent, contains(component, 'InitialDP') AS call,
+         regexp_replace(aNumber, '^\s+|\s+$', '', 'g') AS a, regexp_replace(bNumber, '^\s+|\s+$', '', 'g') AS b
+  FROM signal_messages),
+own AS (SELECT TRY_CAST(a AS BIGINT) AS number, max(date_) AS last_active FROM m
+        WHERE regexp_full_match(a, '[+-]?[0-9]+') AND TRY_CAST(a AS BIGINT) IS NOT NULL GROUP BY 1 HAVING NOT bool_or(recent)),
+called AS (SELECT TRY_CAST(b AS BIGINT) AS number, count(*) AS n FROM m
+           WHERE recent AND call AND regexp_full_match(b, '[+-]?[0-9]+') GROUP BY 1)
+SELECT number, last_active, coalesce(n, 0) AS recent_calls, n IS NULL AS free FROM own LEFT JOIN called USING (number)
+"""

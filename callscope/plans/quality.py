@@ -108,3 +108,12 @@ LEFT JOIN got AS g ON g.switch_id = d.switch_id AND g.day = d.day
 LEFT JOIN listed AS l ON l.switch_id = d.switch_id AND l.day = d.day
 WHERE g.switch_id IS NULL
 """
+
+MISSING_FILE_ALERTS_SQL = """
+WITH listed AS (SELECT file_name, min(delivered_at) AS delivered_at,
+                       CAST(strptime(regexp_extract(file_name, '^[^_]*_([0-9]{8})', 1), '%Y%m%d') AS DATE) + INTERVAL 2 DAY AS due_at
+                FROM export_files GROUP BY file_name),
+here AS (SELECT export_file AS file_name FROM signal_messages UNION SELECT file_name FROM export_lines)
+SELECT file_name, due_at, CASE WHEN file_name IN (FROM here) THEN delivered_at END AS arrived_at
+FROM listed WHERE arrived_at IS NULL OR arrived_at > due_at
+"""

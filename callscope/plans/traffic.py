@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from callscope.functions.periods import DEFAULT_AS_OF
-from callscope.operators import sessions, traffic
+from callscope.operators import outages, sessions, traffic
 from callscope.plans.reports import messages_table
 
 
@@ -76,6 +76,11 @@ def switch_daily_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traffic.switch_daily_volume(messages_table(spark, tables_dir))
 
 
+def switch_outages(spark: SparkSession, tables_dir: str, first: str = "2024-01-01", last: str = "2024-06-30") -> DataFrame:
+    """Runs of hours in which a switch sent far less or far more than usual."""
+    return outages.switch_outages(messages_table(spark, tables_dir), first, last)
+
+
 def recent_messages_per_caller(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per caller: recent messages, calls among them and latest day."""
     return traffic.recent_messages_per_caller(messages_table(spark, tables_dir), as_of)
@@ -189,3 +194,25 @@ SELECT aNumber, min(dateTime) AS started_at, max(dateTime) AS ended_at, count(*)
        count(DISTINCT bNumber) FILTER (contains(component, 'InitialDP')) AS called_numbers
 FROM s GROUP BY aNumber, session
 """
+
+SWITCH_OUTAGES_SQL = """
+WITH sent AS (
+  SELECT CAST(regexp_extract(export_file, '^sw([0-9]+)_', 1) AS BIGINT) AS switch_id, date_trunc('hour', dateTime) AS hour, count(*) AS n
+  FROM signal_messages WHERE dateTime >= TIMESTAMP '2024-01-01' AND dateTime < TIMESTAMP '2024-07-01' GROUP BY 1, 2),
+hours AS (SELECT unnest(range(TIMESTAMP '2024-01-01', TIMESTAMP '2024-07-01', INTERVAL 1 HOUR)) AS hour),
+every AS (SELECT s.switch_id, h.hour, coalesce(n, 0) AS messages
+          FROM (SELECT DISTINCT switch_id FROM sent) AS s CROSS JOIN hours AS h
+          LEFT JOIN sent ON sent.switch_id = s.switch_id AND sent.hour = h.hour),
+usual AS (SELECT *, median(messages) OVER (PARTITION BY switch_id, dayofweek(hour), hour(hour)) AS e FROM every),
+judged AS (SELECT *, CASE WHEN messages < e - 3 * sqrt(e + 1) THEN 'drop' WHEN messages > e + 3 * sqrt(e + 1) THEN 'jump' END AS kind FROM usual),
+runs AS (SELECT *, hour - INTERVAL 1 HOUR * row_number() OVER (PARTITION BY switch_id, kind ORDER BY hour) AS run FROM judged WHERE kind IS NOT NULL)
+SELECT switch_id, min(hour) AS started_at, kind, count(*)::INTEGER AS hours, sum(messages)::BIGINT AS messages, sum(e) AS expected
+FROM runs GROUP BY switch_id, kind, run
+"""
+
+BURST_ALERTS_SQL = f"""
+WITH n AS (SELECT aNumber, dateTime, count(*) OVER (PARTITION BY aNumber ORDER BY dateTime
+                                                    RANGE BETWEEN INTERVAL 10 MINUTE PRECEDING AND CURRENT ROW) AS n
+           FROM signal_messages WHERE {_CALL} AND dateTime IS NOT NULL)
+SELECT aNumber, CAST(dateTime AS DATE) AS day, min(dateTime) AS first_at, max(n) AS peak_calls FROM n WHERE n >= 3 GROUP BY 1, 2
+"""

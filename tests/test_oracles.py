@@ -37,6 +37,7 @@ CASES = [
     (traffic.caller_month_over_month, traffic.CALLER_MONTH_OVER_MONTH_SQL),
     (traffic.caller_retention_cohorts, traffic.CALLER_RETENTION_COHORTS_SQL),
     (traffic.calling_sessions, traffic.CALLING_SESSIONS_SQL),
+    (traffic.switch_outages, traffic.SWITCH_OUTAGES_SQL),
     (traffic.caller_first_last_call, traffic.CALLER_FIRST_LAST_CALL_SQL),
     (traffic.called_number_fanout, traffic.CALLED_NUMBER_FANOUT_SQL),
     (traffic.top_called_numbers, traffic.TOP_CALLED_NUMBERS_SQL),
@@ -51,6 +52,7 @@ CASES = [
     (quality.export_file_audit, quality.EXPORT_FILE_AUDIT_SQL),
     (quality.switch_gap_days, quality.SWITCH_GAP_DAYS_SQL),
     (calls.number_change_matches, calls.NUMBER_CHANGE_MATCHES_SQL),
+    (calls.numbers_free_for_reuse, calls.NUMBERS_FREE_FOR_REUSE_SQL),
     (analytics.call_volume_trend, analytics.CALL_VOLUME_TREND_SQL),
 ]
 
@@ -66,7 +68,10 @@ def test_job_matches_sql(spark, scale, job, sql):
     assert ok, why
 
 
-@pytest.mark.parametrize("job,sql", [c for c in CASES if c[0] in (reports.report_nowcast, traffic.calling_sessions)])
+ODD = (reports.report_nowcast, traffic.calling_sessions, traffic.switch_outages, calls.numbers_free_for_reuse)
+
+
+@pytest.mark.parametrize("job,sql", [c for c in CASES if c[0] in ODD])
 def test_job_matches_sql_on_odd_tables(spark, job, sql):
     ok, why = rows_equal(spark_rows(job(spark, tables_dir("odd")))[1], duckdb_rows(tables_dir("odd"), sql)[1])
     assert ok, why
