@@ -30,8 +30,9 @@ from callscope.operators.graph import connected_components
 SAMPLE = 20_000
 # Vectors in a cluster on average, clusters of a set at most, and clusters of each set that a vector joins.
 CLUSTER, MAX_CLUSTERS, JOINED = 1000, 2000, 2
-# Distinct vectors of a cluster that one task takes; larger clusters are cut into blocks that meet pairwise.
-BLOCK = 1500
+# Distinct vectors of a block.  An average cluster, which has CLUSTER * JOINED vectors, is one block; larger ones are
+# cut into blocks that meet pairwise.
+BLOCK = 3000
 # Edges that pruning keeps, how much closer a neighbour must be to drop another, and width of the greedy search.
 DEGREE, ALPHA, BEAM = 24, 1.2, 24
 # Vectors compared with all rows to measure the recall: at least so many, and so many times the root of their number.
@@ -90,9 +91,12 @@ def pruned_graph(vectors: np.ndarray) -> np.ndarray:
     return np.unique(np.concatenate([kept, kept[:, ::-1]]), axis=0)
 
 
-def _neighbour_table(pairs: np.ndarray, size: int) -> np.ndarray:
-    """Adjacency as a rectangular table, rows padded with the node itself."""
-    pairs = pairs[np.argsort(pairs[:, 0], kind="stable")]
+def _neighbour_table(vectors: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """Adjacency as a rectangular table with the closest neighbours first, rows padded with the node itself."""
+    size = len(vectors)
+    parts = np.array_split(pairs, len(pairs) // 100_000 + 1)
+    close = np.concatenate([np.einsum("ij,ij->i", vectors[part[:, 0]], vectors[part[:, 1]]) for part in parts])
+    pairs = pairs[np.lexsort((-close, pairs[:, 0]))]
     starts = np.searchsorted(pairs[:, 0], np.arange(size))
     place = np.arange(len(pairs)) - starts[pairs[:, 0]]
     fits = place < 4 * DEGREE
@@ -104,7 +108,7 @@ def _neighbour_table(pairs: np.ndarray, size: int) -> np.ndarray:
 def range_search(vectors: np.ndarray, pairs: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
     """All pairs (query, found) with cosine of at least ``threshold`` that a search over the graph meets."""
     size = len(vectors)
-    table = _neighbour_table(pairs, size)
+    table = _neighbour_table(vectors, pairs)
     everyone = np.arange(size)
     seen = np.eye(size, dtype=bool)
     medoid = int((vectors @ vectors.mean(axis=0)).argmax())
@@ -180,7 +184,10 @@ def _search(threshold: float):
         cluster, blocks, joined = group["cluster"].iat[0], group["block"].to_numpy(), np.stack(group["clusters"].to_list())
         meet = (joined[a][:, :, None] == joined[b][:, None, :]).any(axis=2)
         own = np.where(meet, joined[a], np.iinfo(np.int64).max).min(axis=1) == cluster
-        own &= (blocks[a] != blocks[b]) | (blocks.min() == blocks.max())
+        # Pairs inside a block belong to its task with the next block, those of the last block to the last task.
+        one, two, last = (int(group[c].iat[0]) for c in ("one", "two", "blocks"))
+        inner = [one] * (two - one <= 1) + [two] * (two == one + 1 == last - 1)
+        own &= (blocks[a] != blocks[b]) | np.isin(blocks[a], inner)
         a, b = a[own], b[own]
         links = np.bincount(a, weights=group["copies"].to_numpy()[b], minlength=len(members)).astype(np.int64)
         root = np.arange(len(members))
@@ -297,8 +304,8 @@ def embedding_duplicates(
     sizes = joined.groupBy("cluster").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
     blocked = joined.join(sizes, "cluster").withColumn("block", F.pmod(F.xxhash64("member"), F.col("blocks")))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other")
-    dealt_out = blocked.select("*", other).select(
-        *["member", "copies", "vector", "clusters", "cluster", "block"],
+    dealt_out = blocked.select("*", other).where("blocks = 1 OR other <> block").select(
+        *["member", "copies", "vector", "clusters", "cluster", "block", "blocks"],
         F.least("block", "other").alias("one"),
         F.greatest("block", "other").alias("two"),
     )
