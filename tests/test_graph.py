@@ -87,8 +87,8 @@ def test_components_of_a_long_chain_need_few_rounds(spark, monkeypatch):
     names = [f"{i:04d}" for i in range(2000)]
     random.Random(5).shuffle(names)
     stored = []
-    keep = graph._stored
-    monkeypatch.setattr(graph, "_stored", lambda df, name: stored.append(keep(df, name)) or stored[-1])
+    keep = graph.stored
+    monkeypatch.setattr(graph, "stored", lambda df, name: stored.append(keep(df, name)) or stored[-1])
     edges = spark.createDataFrame(list(zip(names[1:], names[:-1])), "src string, dst string")
     got = {r["number"]: r["component"] for r in connected_components(edges).collect()}
     assert got == {n: "0000" for n in names}
