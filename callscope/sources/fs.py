@@ -17,6 +17,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies directly below ``path``; none if it does not exist."""
+    fs, hpath = _fs(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
 def remove_own_path(spark: SparkSession, path: str) -> None:
     """Delete ``path`` recursively; only for paths the calling job created in the same run."""
     fs, hpath = _fs(spark, path)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callscope.session import checkpoint_root
-from callscope.sources.fs import path_exists
+from callscope.sources.fs import child_names, path_exists
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -20,7 +20,7 @@ ANY_AGE = "36500d"
 # so that a reader never has more than this number of folders to combine.
 SUM_EVERY = 50
 
-FILES_DDL = "name STRING, rows BIGINT, total BIGINT, mix BIGINT, path STRING, batch_id BIGINT"
+FILES_DDL = "name STRING, rows BIGINT, total BIGINT, mix BIGINT, path STRING, taken_in BIGINT"
 
 
 def prepare_streaming(spark: SparkSession) -> None:
@@ -99,27 +99,28 @@ def rows_of_new_files(batch: DataFrame, batch_id: int, files_path: str, name: st
         .groupBy(*known)
         .agg(F.min("_path").alias("path"))
     )
-    if path_exists(spark, files_path):
-        earlier = spark.read.schema(FILES_DDL).parquet(files_path).where(F.col("batch_id") < batch_id).alias("e")
-        same = [F.col(f"a.{c}").eqNullSafe(F.col(f"e.{c}")) for c in known]
-        arrived = arrived.alias("a").join(earlier, same, "left_anti")
-    overwrite_batch(arrived, files_path, batch_id)
-    if not path_exists(spark, files_path):
-        return batch.limit(0)
-    taken = spark.read.schema(FILES_DDL).parquet(files_path).where(F.col("batch_id") == batch_id)
+    earlier = read_batches(spark, files_path, FILES_DDL, before=batch_id).alias("e")
+    same = [F.col(f"a.{c}").eqNullSafe(F.col(f"e.{c}")) for c in known]
+    arrived = arrived.alias("a").join(earlier, same, "left_anti").withColumn("taken_in", F.lit(batch_id).cast("long"))
+    add_batch(arrived, files_path, batch_id, FILES_DDL, lambda files: files)
+    taken = _read_folders(spark, files_path, FILES_DDL, [batch_id]).where(F.col("taken_in") == batch_id)
     taken = taken.select(F.col("name").alias("_name"), F.col("path").alias("_taken"))
     return batch.join(taken, F.col(name).eqNullSafe(F.col("_name")) & (F.col("_path") == F.col("_taken")), "left_semi")
 
 
+def _read_folders(spark: SparkSession, path: str, ddl: str, batch_ids: list[int]) -> DataFrame:
+    """Rows of these batches; the folders of others are not even listed."""
+    folders = [f"{path}/batch_id={i}" for i in batch_ids]
+    folders = [folder for folder in folders if path_exists(spark, folder)]
+    return spark.read.schema(ddl).parquet(*folders) if folders else spark.createDataFrame([], ddl)
+
+
 def read_batches(spark: SparkSession, path: str, ddl: str, before: int | None = None) -> DataFrame:
     """Rows at ``path`` that together make up the table: the last stored sums and all later batches."""
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], ddl)
-    stored = spark.read.schema(f"{ddl}, batch_id BIGINT").parquet(path)
-    if before is not None:
-        stored = stored.where(F.col("batch_id") < before)
-    summed = stored.where(F.col("batch_id") % SUM_EVERY == 0).agg(F.max("batch_id")).first()[0]
-    return stored.where(F.col("batch_id") >= (summed or 0)).drop("batch_id")
+    stored = [int(name.removeprefix("batch_id=")) for name in child_names(spark, path) if name.startswith("batch_id=")]
+    stored = sorted(i for i in stored if before is None or i < before)
+    summed = max((i for i in stored if i % SUM_EVERY == 0), default=0)
+    return _read_folders(spark, path, ddl, [i for i in stored if i >= summed])
 
 
 def add_batch(part: DataFrame, path: str, batch_id: int, ddl: str, combine: Callable[[DataFrame], DataFrame]) -> None:

@@ -12,7 +12,7 @@ from callscope.operators.records import split_parsed
 from callscope.operators.traffic import monthly_call_series
 from callscope.sources.tables import read_lines, read_manifest, read_messages
 from callscope.streaming import activity, audit, ingest, monthly, watermark
-from callscope.streaming.tables import SUM_EVERY, add_batch, read_batches
+from callscope.streaming.tables import SUM_EVERY, add_batch, read_batches, rows_of_new_files
 from tests.conftest import tables
 from tests.frames import rows_equal
 
@@ -167,6 +167,25 @@ def test_replayed_batches_add_nothing_and_lose_nothing(spark, scratch):
     assert stored() == [("a", 8), ("b", 3), ("c", 5)]
     # Only the folders since the last sums are read.
     assert read_batches(spark, path, ddl).count() == 4
+    # The folders of earlier batches are not even listed.
+    assert len({os.path.dirname(f) for f in read_batches(spark, path, ddl).inputFiles()}) == 2
+
+
+def test_list_of_taken_files_is_merged_and_forgets_none(spark, scratch):
+    path = os.path.join(scratch, "files")
+
+    def taken(batch_id, *rows):
+        batch = spark.createDataFrame(rows, "name string, v int, _path string")
+        return sorted(_rows(rows_of_new_files(batch, batch_id, path, "name", ["v"])))
+
+    # Files made up for the test; "b" comes again under other paths.
+    assert taken(0, ("a", 1, "p0")) == [("a", 1, "p0")]
+    assert taken(1, ("b", 1, "p1")) == [("b", 1, "p1")]
+    for _ in range(2):  # the second time as after a crash
+        assert taken(SUM_EVERY, ("b", 1, "p2"), ("c", 1, "p3")) == [("c", 1, "p3")]
+    assert taken(SUM_EVERY + 1, ("b", 1, "p4"), ("b", 2, "p5")) == [("b", 2, "p5")]
+    merged = spark.read.parquet(os.path.join(path, f"batch_id={SUM_EVERY}"))
+    assert sorted(r.name for r in merged.collect()) == ["a", "b", "c"]
 
 
 def test_parts_of_one_export_file_all_count(spark, scratch):
