@@ -16,7 +16,6 @@ from pyspark.sql.streaming import StreamingQuery
 from callscope.functions.calls import is_call
 from callscope.schema import MESSAGE_SCHEMA
 from callscope.session import ensure_utc
-from callscope.sources.fs import path_exists
 from callscope.streaming.activity import MESSAGE_CONTENT
 from callscope.streaming.tables import add_batch, arriving, overwrite_batch, prepare_streaming, read_batches, rows_of_new_files
 
@@ -74,15 +73,19 @@ def start_burst_alerts_stream(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         fresh = rows_of_new_files(batch, batch_id, f"{table_path}/files", "export_file", MESSAGE_CONTENT)
-        overwrite_batch(calls_by_day(fresh, minutes).hint("rebalance", "day"), calls_path, batch_id, ["day"])
-        if not path_exists(spark, calls_path):
-            return
-        known = spark.read.schema(_CALLS_DDL).parquet(calls_path).where(F.col("batch_id") <= batch_id)
-        touched = known.where(F.col("batch_id") == batch_id).select("aNumber", "day").distinct()
-        # A batch touches few days, and naming them keeps the folders of all others unread.
-        days = [r.day for r in touched.select("day").distinct().collect()]
-        found = bursts(known.where(F.col("day").isin(days)).join(touched, ["aNumber", "day"], "left_semi"), min_calls, minutes)
-        add_batch(found.withColumn("raised_in", F.lit(batch_id).cast("long")), f"{table_path}/alerts", batch_id, ALERTS_DDL, _merged)
+        calls = calls_by_day(fresh, minutes).hint("rebalance", "day").persist()
+        try:
+            # A batch touches few days, and naming their folders keeps those of all others unlisted and unread.
+            days = [f"{calls_path}/day={r.day}" for r in calls.select("day").distinct().collect()]
+            if not days:
+                return
+            overwrite_batch(calls, calls_path, batch_id, above=["day"])
+            known = spark.read.schema(_CALLS_DDL).option("basePath", calls_path).parquet(*days).where(F.col("batch_id") <= batch_id)
+            touched = calls.select("aNumber", "day").distinct()
+            found = bursts(known.join(touched, ["aNumber", "day"], "left_semi"), min_calls, minutes)
+            add_batch(found.withColumn("raised_in", F.lit(batch_id).cast("long")), f"{table_path}/alerts", batch_id, ALERTS_DDL, _merged)
+        finally:
+            calls.unpersist()
 
     messages = arriving(spark, MESSAGE_SCHEMA, source_dir, max_files_per_trigger)
     writer = messages.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(write)

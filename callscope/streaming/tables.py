@@ -61,9 +61,12 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path)
 
 
-def overwrite_batch(df: DataFrame, path: str, batch_id: int, extra_partitions: list[str] | None = None) -> None:
-    """Write one micro-batch's rows under ``batch_id=<id>``, replacing what an earlier attempt wrote."""
-    cols = ["batch_id"] + (extra_partitions or [])
+def overwrite_batch(df: DataFrame, path: str, batch_id: int, above: list[str] | None = None) -> None:
+    """Write one micro-batch's rows under ``batch_id=<id>``, replacing what an earlier attempt wrote.
+
+    With ``above``, these columns' folders come first and each holds its batches.
+    """
+    cols = [*(above or []), "batch_id"]
     (
         df.withColumn("batch_id", F.lit(batch_id).cast("long"))
         .write.mode("overwrite")

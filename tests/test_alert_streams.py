@@ -35,6 +35,8 @@ def test_burst_alerts(spark, scratch):
     assert got.columns == columns and want
     ok, why = rows_equal(spark_rows(got)[1], want)
     assert ok, why
+    # Calls lie by day, so that a batch opens the folders of its own days only.
+    assert all(n.startswith(("day=", "_", ".")) for n in os.listdir(os.path.join(table, "calls")))
     # Each alert belongs to the one batch that raised it.
     assert sum(bursts.read_burst_alerts(spark, table, raised_in=i).count() for i in range(10)) == len(want)
 
