@@ -182,7 +182,8 @@ def test_classifier_learns_words_and_uses_all_unlabelled_documents(spark):
         return np.mean([(r.text_score < 0.5) == bad(int(r.doc_id[1:])) for r in judged])
 
     together = right_by_text(train_quality_model(docs, labels, sure=0.85))
-    alone = right_by_text(train_quality_model(docs, labels, rounds=0))
+    model = train_quality_model(docs, labels, rounds=0)
+    alone = right_by_text(model)
     assert together > 0.95 and 1 - together < (1 - alone) / 2
     assert score_documents(docs.limit(0), model).count() == 0
 
