@@ -102,6 +102,19 @@ def test_typed_ingest_stream_exactly_once(spark, scratch):
     assert all(len([f for f in names if f.endswith(".parquet")]) <= 1 for _, _, names in os.walk(typed))
 
 
+def test_typed_ingest_takes_a_corrected_file_and_makes_no_folder_per_file(spark, scratch):
+    src, ckpt, typed, quarantine = (os.path.join(scratch, n) for n in ("in", "ckpt", "typed", "quarantine"))
+    # Lines made up for the test; the second one of each file is broken on purpose.
+    good = '"2024-01-01","2024-01-01 00:14:31","","a","b","BEGIN","InitialDPArg","77",0,0,0,0,0,"88",0,0,0,0'
+    rows = [(2 * i + k, f"sw{i:05d}_20240101.csv", k + 1, line) for i in range(600) for k, line in enumerate((good, "broken"))]
+    for wave in (rows, [(0, rows[0][1], 1, good), (1, rows[0][1], 2, good)]):
+        spark.createDataFrame(wave, "line_id long, file_name string, line_no int, line string").write.mode("append").parquet(src)
+        _run(lambda: ingest.start_typed_ingest_stream(spark, src, ckpt, typed, quarantine, None, True))
+    assert sorted(r.line_id for r in ingest.read_typed_table(spark, typed).collect()) == [0, 1, *range(2, 1200, 2)]
+    assert sorted(r.line_id for r in ingest.read_quarantine_table(spark, quarantine).collect()) == [*range(3, 1200, 2)]
+    assert len(list(os.walk(typed))) < 300
+
+
 def _watermark_brute(rows, lateness=dt.timedelta(hours=48)):
     """Batches by file date, oldest first; the job's rule applied row by row."""
     by_date = {}
