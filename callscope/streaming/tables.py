@@ -20,6 +20,7 @@ ANY_AGE = "36500d"
 # so that a reader never has more than this number of folders to combine.
 SUM_EVERY = 50
 
+PARTS_DDL = "name STRING, path STRING, rows BIGINT, total BIGINT, mix BIGINT"
 FILES_DDL = "name STRING, rows BIGINT, total BIGINT, mix BIGINT, path STRING, taken_in BIGINT"
 
 
@@ -91,24 +92,28 @@ def rows_of_new_files(batch: DataFrame, batch_id: int, files_path: str, name: st
     hashes of its ``content`` columns, so the parts of an export file that was
     written in several pieces all count, and a copy of one doesn't.  What each
     batch took is kept at ``files_path``; only earlier batches are looked up,
-    so a replayed batch takes the same files again.
+    so a replayed batch takes the same files again.  The rows are matched with
+    a list of files only if some of them are copies, and then with the copies.
     """
     spark = batch.sparkSession
     value = F.xxhash64(*content, *[F.col(c).isNull() for c in content])
     known = ["name", "rows", "total", "mix"]
-    arrived = (
-        batch.groupBy(F.col(name).alias("name"), "_path")
-        .agg(F.count(F.lit(1)).alias("rows"), F.sum(F.shiftright(value, 32)).alias("total"), F.bit_xor(value).alias("mix"))
-        .groupBy(*known)
-        .agg(F.min("_path").alias("path"))
+    parts = batch.groupBy(F.col(name).alias("name"), F.col("_path").alias("path")).agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(F.shiftright(value, 32)).alias("total"), F.bit_xor(value).alias("mix")
     )
+    overwrite_batch(parts, f"{files_path}/parts", batch_id)
+    parts = _read_folders(spark, f"{files_path}/parts", PARTS_DDL, [batch_id])
+    arrived = parts.groupBy(*known).agg(F.min("path").alias("path"))
     earlier = read_batches(spark, files_path, FILES_DDL, before=batch_id).alias("e")
     same = [F.col(f"a.{c}").eqNullSafe(F.col(f"e.{c}")) for c in known]
     arrived = arrived.alias("a").join(earlier, same, "left_anti").withColumn("taken_in", F.lit(batch_id).cast("long"))
     add_batch(arrived, files_path, batch_id, FILES_DDL, lambda files: files)
-    taken = _read_folders(spark, files_path, FILES_DDL, [batch_id]).where(F.col("taken_in") == batch_id)
-    taken = taken.select(F.col("name").alias("_name"), F.col("path").alias("_taken"))
-    return batch.join(taken, F.col(name).eqNullSafe(F.col("_name")) & (F.col("_path") == F.col("_taken")), "left_semi")
+    taken = _read_folders(spark, files_path, FILES_DDL, [batch_id]).where(F.col("taken_in") == batch_id).alias("t")
+    is_taken = F.col("p.name").eqNullSafe(F.col("t.name")) & (F.col("p.path") == F.col("t.path"))
+    copies = parts.alias("p").join(taken, is_taken, "left_anti").select(F.col("name").alias("_name"), F.col("path").alias("_copy"))
+    if copies.isEmpty():
+        return batch
+    return batch.join(copies, F.col(name).eqNullSafe(F.col("_name")) & (F.col("_path") == F.col("_copy")), "left_anti")
 
 
 def _read_folders(spark: SparkSession, path: str, ddl: str, batch_ids: list[int]) -> DataFrame:

@@ -201,6 +201,21 @@ def test_list_of_taken_files_is_merged_and_forgets_none(spark, scratch):
     assert sorted(r.name for r in merged.collect()) == ["a", "b", "c"]
 
 
+def test_rows_are_matched_with_a_list_of_files_only_if_some_are_copies(spark, scratch):
+    path = os.path.join(scratch, "files")
+
+    def fresh(batch_id, *rows):
+        batch = spark.createDataFrame(rows, "name string, v int, _path string")
+        df = rows_of_new_files(batch, batch_id, path, "name", ["v"])
+        return sorted(_rows(df)), "Join" in df._jdf.queryExecution().optimizedPlan().toString()
+
+    # Files made up for the test; in the second batch "a" comes again, and "c" comes twice.
+    assert fresh(0, ("a", 1, "p0"), ("b", None, "p0")) == ([("a", 1, "p0"), ("b", None, "p0")], False)
+    for _ in range(2):  # the second time as after a crash
+        assert fresh(1, ("a", 1, "p1"), ("c", 1, "p1"), ("c", 1, "p2")) == ([("c", 1, "p1")], True)
+    assert fresh(2, ("d", 1, "p3")) == ([("d", 1, "p3")], False)
+
+
 def test_parts_of_one_export_file_all_count(spark, scratch):
     m = _messages(spark)
     src, ckpt, table = (os.path.join(scratch, n) for n in ("in", "ckpt", "series"))
